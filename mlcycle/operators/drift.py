@@ -64,6 +64,8 @@ def ks_distance(samples: DataFrame, group_cols: list[str], buckets: int = 64,
     total over the group's distinct values.
     """
     split_cols = split_cols or []
+    if not split_cols:
+        return _ks_single(samples, group_cols, buckets)
     base = (samples.filter(F.col(SIDE) == 0).groupBy(*group_cols, VALUE)
             .agg(F.count(F.lit(1)).alias("nb")))
     cur = (samples.filter(F.col(SIDE) == 1).groupBy(*group_cols, *split_cols, VALUE)
@@ -97,6 +99,21 @@ def ks_distance(samples: DataFrame, group_cols: list[str], buckets: int = 64,
                       F.coalesce("n_current", F.lit(0)).cast("long").alias("n_current"), "ks")
 
 
+def _ks_single(samples: DataFrame, group_cols: list[str], buckets: int) -> DataFrame:
+    """KS with one current sample per group: one table of both sides' counts
+    per distinct value and one running total over it."""
+    counts = samples.groupBy(*group_cols, VALUE).agg(
+        F.count_if(F.col(SIDE) == 0).alias("nb"), F.count_if(F.col(SIDE) == 1).alias("nc"))
+    run = running_totals(counts, group_cols, VALUE, ["nb", "nc"], buckets)
+    totals = counts.groupBy(*group_cols).agg(F.sum("nb").alias("n_baseline"), F.sum("nc").alias("n_current"))
+    gap = F.abs(F.col("cum_nb") / F.col("n_baseline") - F.col("cum_nc") / F.col("n_current"))
+    per_group = (null_safe_join(run, totals, group_cols)
+                 .groupBy(*group_cols)
+                 .agg(F.first("n_baseline").alias("n_baseline"), F.first("n_current").alias("n_current"),
+                      F.max(F.when((F.col("n_baseline") > 0) & (F.col("n_current") > 0), gap)).alias("ks")))
+    return per_group.select(*group_cols, F.col("n_baseline").cast("long"), F.col("n_current").cast("long"), "ks")
+
+
 def _bin_expr(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     width = (hi - lo) / F.lit(float(bins))
     raw = F.floor((x - lo) / width)
