@@ -247,3 +247,21 @@ WITH w AS (
 SELECT customer_id, feature_ts, count(*) AS events_15m, sum(amount) AS sum_amount_15m
 FROM w GROUP BY customer_id, feature_ts
 """
+
+
+def stream_late_data_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per load instant of bronze: the watermark in force and the rows the
+    30-minute watermark drops from some or all of their sliding windows."""
+    from mlcycle.streaming.late_data import late_row_audit
+    return late_row_audit(_bronze(spark, base_dir).select("event_ts", "ingest_ts"))
+
+
+STREAM_LATE_DATA_AUDIT_SQL = """
+WITH r AS (SELECT ingest_ts, epoch_us(event_ts) AS t FROM bronze_events WHERE event_ts IS NOT NULL),
+b AS (SELECT ingest_ts, max(t) AS mt FROM r GROUP BY ingest_ts),
+w AS (SELECT ingest_ts, max(mt) OVER (ORDER BY ingest_ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1800000000 AS wm FROM b)
+SELECT r.ingest_ts, make_timestamp(max(w.wm)) AT TIME ZONE 'UTC' AS watermark, count(*) AS n_rows,
+       count(*) FILTER (WHERE r.t - (r.t % 300000000) + 300000000 <= w.wm) AS n_partly_late,
+       count(*) FILTER (WHERE r.t - (r.t % 300000000) + 900000000 <= w.wm) AS n_dropped
+FROM r JOIN w USING (ingest_ts) GROUP BY r.ingest_ts
+"""
