@@ -32,10 +32,11 @@ def encode(df: DataFrame, index: DataFrame, col: str, index_col: str = "region_i
     idx = index.select(F.col(index.columns[0]).alias("_cat"), F.col(index.columns[1]).alias("_idx"))
     out = (df.join(idx, F.col(col) == F.col("_cat"), "left")
            .drop("_cat")
-           .withColumn(index_col, F.coalesce(F.col("_idx"), k))
+           .withColumn("_k", k)
+           .withColumn(index_col, F.coalesce(F.col("_idx"), F.col("_k")))
            .drop("_idx"))
     if one_hot_col:
-        out = out.withColumn(one_hot_col, F.transform(
-            F.sequence(F.lit(0), k - 1), lambda i: F.when(i == F.col(index_col), 1.0).otherwise(0.0)))
-        out = out.withColumn(one_hot_col, F.when(k > 0, F.col(one_hot_col)).otherwise(F.array().cast("array<double>")))
-    return out
+        hot = F.transform(F.array_repeat(F.lit(0.0), F.col("_k")),
+                          lambda v, i: F.when(i == F.col(index_col), F.lit(1.0)).otherwise(v))
+        out = out.withColumn(one_hot_col, hot)
+    return out.drop("_k")
