@@ -92,12 +92,18 @@ def score_and_log_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 def blue_green_model_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Re-score every logged request with the tuned model on the single route green."""
     model = load_tuned_model(spark, base_dir)
-    log = read_table(spark, base_dir, "inference_log")
-    scored = gbt.positive_probability(model.transform(log.withColumn("label", F.lit(None).cast("double"))))
+    log = _serving_inputs(spark, base_dir)
+    scored = gbt.positive_probability(model.transform(log))
     return scored.select("request_id", "customer_id", F.lit("green").alias("route"), "probability_1",
                          F.when(F.col("probability_1") > 0.5, 1.0).otherwise(0.0).alias("prediction"))
 
 
+def _serving_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The logged requests' keys and the features the model reads."""
+    return read_table(spark, base_dir, "inference_log").select(
+        "request_id", "customer_id", "region", *gbt.NUMERIC)
+
+
 def challenger_model(spark: SparkSession, base_dir: str, seed: int = gbt.SEED + 1) -> PipelineModel:
     """A second saved model: the tuned setting refit with another seed."""
     path = os.path.join(dataset_dir(spark, base_dir), "models", "challenger_gbt")
@@ -117,8 +123,7 @@ def canary_scoring_models(spark: SparkSession, base_dir: str, pct: int = 10) ->
         raise ValueError("pct must lie in 0..100")
     current = load_tuned_model(spark, base_dir)
     challenger = challenger_model(spark, base_dir)
-    log = route_by_bucket(read_table(spark, base_dir, "inference_log"), "customer_id", pct) \
-        .withColumn("label", F.lit(None).cast("double"))
+    log = route_by_bucket(_serving_inputs(spark, base_dir), "customer_id", pct)
     keep = ["request_id", "customer_id", "bucket", "route"]
     parts = [gbt.positive_probability(m.transform(log.filter(F.col("route") == r))).select(*keep, "probability_1")
              for m, r in ((challenger, "canary"), (current, "stable"))]
@@ -141,3 +146,44 @@ def region_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
     index = frequency_index(read_table(spark, base_dir, "bronze_events"), "region")
     regions = read_table(spark, base_dir, "inference_log").select("region").distinct()
     return encode(regions, index, "region").select("region", "region_index", "one_hot")
+
+
+def sampled_search(spark: SparkSession, base_dir: str, n_trials: int = 20, seed: int = gbt.SEED) -> DataFrame:
+    """Seeded random search of the boosted trees: every trial and the best,
+    recorded as a trials table and a best-parameters table."""
+    from mlcycle.models.search import random_search, split_by_key
+    rows = model_rows(spark, base_dir)
+    train, valid = split_by_key(rows, "customer_id", seed)
+    trials = random_search(train, valid, n_trials, seed)
+    out = spark.createDataFrame(
+        [(t["trial_number"], t["learning_rate"], t["max_depth"], t["min_child_weight"], t["objective_score"],
+          t["is_best"]) for t in trials],
+        "trial_number int, learning_rate double, max_depth int, min_child_weight int, "
+        "objective_score double, is_best boolean")
+    folder = dataset_dir(spark, base_dir)
+    write_table(out, os.path.join(folder, "search_trials"))
+    best = out.filter("is_best").select(*[F.col(c).alias(f"best_{c}") for c in
+                                          ("learning_rate", "max_depth", "min_child_weight")],
+                                        F.col("objective_score").alias("best_value"))
+    write_table(best, os.path.join(folder, "search_best"))
+    return spark.read.parquet(os.path.join(folder, "search_trials"))
+
+
+def parallel_trials(spark: SparkSession, base_dir: str, n_samples: int = 8, seed: int = gbt.SEED) -> DataFrame:
+    """Spread the example training function over executors for each of
+    ``n_samples`` sampled configurations and keep the highest score."""
+    from mlcycle.models.search import logistic_trainable, sample_configs, spread_trials
+    rows = model_rows(spark, base_dir).select("event_count_30d", "avg_amount_30d", "label")
+    return spread_trials(rows, logistic_trainable, sample_configs(n_samples, seed))
+
+
+def custom_model_scoring(spark: SparkSession, base_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Save a packaged Python rule model, load it and score the inference log
+    with it in Arrow batches."""
+    from mlcycle.models.custom import JsonThresholdModel, score_with_python_model
+    from mlcycle.session import run_dir
+    folder = run_dir(spark, "python-model")
+    JsonThresholdModel(threshold).save(folder)
+    model = JsonThresholdModel.load(folder)
+    log = read_table(spark, base_dir, "inference_log").select("request_id", "score")
+    return score_with_python_model(log, model, ["request_id", "score"])

@@ -64,3 +64,21 @@ def dataset_dir(spark: SparkSession, base_dir: str) -> str:
     import hashlib
     tag = hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:12]
     return os.path.join(work_dir(spark), "tables", tag)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application),
+    as ``--py-files`` would: the package is zipped into the work folder and
+    added to the context."""
+    import shutil
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(work_dir(spark), "py", f"mlcycle-{uuid.uuid4().hex[:8]}")
+    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(pkg_dir), base_dir="mlcycle")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
