@@ -169,7 +169,7 @@ def publish_serving_snapshot(spark: SparkSession, base_dir: str, as_of: str = SN
 
 
 
-def training_set(events: DataFrame, lookback: str = LOOKBACK) -> DataFrame:
+def training_set(events: DataFrame, lookback: str = LOOKBACK, keep: tuple[str, ...] = ()) -> DataFrame:
     """Labelled events with the customer's daily trailing features as last
     published at or before the event; missing count 0 and mean 0.0.
 
@@ -184,13 +184,14 @@ def training_set(events: DataFrame, lookback: str = LOOKBACK) -> DataFrame:
     prev = (hist.withColumn("_r", F.struct("event_count_30d", "avg_amount_30d"))
             .withColumn("_prev", F.lag("_r").over(Window.partitionBy("customer_id").orderBy("day")))
             .select("customer_id", F.col("day").alias("_day"), "_prev"))
-    rows = training_rows(events.filter(F.col("label").isNotNull())) \
-        .withColumn("_day", utc_day("event_ts"))
+    labelled = events.filter(F.col("label").isNotNull())
+    rows = labelled.select("customer_id", "event_ts", F.col("event_ts").alias("label_ts"), "amount",
+                           "region", "label", *keep).withColumn("_day", utc_day("event_ts"))
     joined = rows.join(prev, ["customer_id", "_day"], "left")
     return joined.select(
         "customer_id", "event_ts", "label_ts", "amount", "region", "label",
         F.coalesce(F.col("_prev.event_count_30d"), F.lit(0)).cast("long").alias("event_count_30d"),
-        F.coalesce(F.col("_prev.avg_amount_30d"), F.lit(0.0)).alias("avg_amount_30d"))
+        F.coalesce(F.col("_prev.avg_amount_30d"), F.lit(0.0)).alias("avg_amount_30d"), *keep)
 
 
 def pit_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
