@@ -8,8 +8,6 @@ by time bucket so that no single entity has to fit in one task.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,34 +51,49 @@ def customer_features(events: DataFrame, key: str = "customer_id", ts: str = "ev
 
 
 def feature_history_per_event(events: DataFrame, key: str = "customer_id", ts: str = "event_ts",
-                              amount: str = "amount", lookback="30 days", bucket=None,
+                              amount: str = "amount", lookback="30 days", bucket="1 day",
                               count_col: str = "event_count_30d",
                               mean_col: str = "avg_amount_30d") -> DataFrame:
     """Trailing count and mean per event over ``[ts - lookback, ts]``.
 
     One row per input row with a key and a time; rows of one key with equal
-    time share their features.  The window is split by time bucket (width
-    ``bucket``, default the lookback): each row is processed in its own bucket
-    and copied, as context only, into the buckets its lookback reaches.  A key
-    that holds a large share of the data is therefore spread over
-    ``span / bucket`` tasks instead of one.
+    time share their features.  A bounded sliding window would re-aggregate
+    its whole frame for every row, so instead each event adds its weight at
+    its own time and a shadow row takes it away just after ``ts + lookback``;
+    a running sum of the weights then gives every trailing total in one
+    pass.  The running sum is split by time bucket (``bucket`` wide): it runs
+    inside each (key, bucket) and adds the totals of the key's earlier
+    buckets, so a key holding a large share of the events is spread over
+    many tasks.
     """
     look_us = parse_duration_us(lookback)
-    width_us = parse_duration_us(bucket) if bucket is not None else look_us
-    reach = max(1, math.ceil(look_us / width_us))
-    t = F.unix_micros(F.col(ts))
-    rows = (events.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
-            .select(key, ts, _finite_or_null(amount).alias("_amt"), t.alias("_t"))
-            .withColumn("_offset", F.explode(F.sequence(F.lit(0), F.lit(reach))))
-            .withColumn("_bucket", F.floor(F.col("_t") / F.lit(width_us)) + F.col("_offset")))
-    w = Window.partitionBy(key, "_bucket").orderBy("_t").rangeBetween(-look_us, 0)
-    return (rows
-            .withColumn(count_col, F.count(F.lit(1)).over(w))
-            .withColumn("_s", F.sum("_amt").over(w))
-            .withColumn("_n", F.count("_amt").over(w))
-            .filter(F.col("_offset") == 0)
-            .select(key, F.col(ts).alias("feature_ts"), count_col,
-                    F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).alias(mean_col)))
+    width_us = parse_duration_us(bucket)
+    amt = _finite_or_null(amount)
+    base = (events.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
+            .select(key, ts, F.unix_micros(F.col(ts)).alias("_t"), amt.alias("_amt")))
+    weights = [F.lit(1).alias("_dn"), F.coalesce("_amt", F.lit(0.0)).alias("_ds"),
+               F.col("_amt").isNotNull().cast("long").alias("_dm")]
+    real = base.select(key, ts, "_t", F.lit(0).alias("_kind"), *weights)
+    shadow = base.select(key, F.lit(None).cast("timestamp").alias(ts), (F.col("_t") + F.lit(look_us)).alias("_t"),
+                         F.lit(1).alias("_kind"), F.lit(-1).alias("_dn"),
+                         (-F.coalesce("_amt", F.lit(0.0))).alias("_ds"),
+                         (-F.col("_amt").isNotNull().cast("long")).alias("_dm"))
+    rows = real.unionByName(shadow).withColumn("_bucket", F.floor(F.col("_t") / F.lit(width_us)))
+    sums = ["_dn", "_ds", "_dm"]
+    per_bucket = rows.groupBy(key, "_bucket").agg(*[F.sum(c).alias(f"_b{c}") for c in sums])
+    wb = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(key, "_bucket", *[F.coalesce(F.sum(f"_b{c}").over(wb), F.lit(0)).alias(f"_o{c}")
+                                                  for c in sums])
+    wr = Window.partitionBy(key, "_bucket").orderBy("_t", "_kind") \
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = (rows.select(key, ts, "_bucket", "_kind", *[F.sum(c).over(wr).alias(f"_i{c}") for c in sums])
+             .filter(F.col("_kind") == 0))
+    joined = inner.join(offsets, [key, "_bucket"], "inner")
+    n = F.col("_i_dn") + F.col("_o_dn")
+    s_ = F.col("_i_ds") + F.col("_o_ds")
+    m = F.col("_i_dm") + F.col("_o_dm")
+    return joined.select(key, F.col(ts).alias("feature_ts"), n.cast("long").alias(count_col),
+                         F.when(m > 0, s_ / m).alias(mean_col))
 
 
 def daily_activity(events: DataFrame, key: str = "customer_id", ts: str = "event_ts",
