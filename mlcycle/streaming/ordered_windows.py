@@ -1,0 +1,70 @@
+"""Windowed features whose watermark follows load order, not micro-batches.
+
+Spark's watermark advances once per micro-batch, so which late rows are
+dropped depends on how arrivals are grouped into micro-batches.  This job
+makes the result depend only on the load order: the watermark in force for
+rows of one load instant is the newest event time of all earlier load
+instants minus the delay, however many instants a micro-batch carries.
+
+Each micro-batch (``foreachBatch``) stores the newest event time per load
+instant and its partial window counts under ``state_dir``, keyed by batch id
+so a retried batch overwrites its own output; windows whose end has passed
+the watermark are then summed from the partials and appended to ``target``.
+A window is written once: its end falls in exactly one watermark step.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from mlcycle.functions.columns import parse_duration_us
+
+
+def start_ordered_window_features(stream: DataFrame, target: str, state_dir: str, checkpoint: str, *,
+                                  key: str = "customer_id", ts: str = "event_ts", amount: str = "amount",
+                                  order_col: str = "ingest_ts", size: str = "15 minutes",
+                                  slide: str = "5 minutes", delay: str = "30 minutes",
+                                  trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
+    delay_us = parse_duration_us(delay)
+    marks_dir, parts_dir = os.path.join(state_dir, "marks"), os.path.join(state_dir, "partials")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.filter(F.col(ts).isNotNull())
+        (rows.groupBy(order_col).agg(F.max(F.unix_micros(ts)).alias("_max_t"))
+         .withColumn("_batch", F.lit(batch_id))
+         .write.mode("overwrite").parquet(os.path.join(marks_dir, f"batch={batch_id}")))
+        marks = spark.read.parquet(marks_dir).filter(F.col("batch") <= batch_id)
+        per_instant = marks.groupBy(order_col).agg(F.max("_max_t").alias("_max_t"))
+        w = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+        in_force = per_instant.select(order_col, (F.max("_max_t").over(w) - F.lit(delay_us)).alias("_wm"))
+        before = marks.filter(F.col("batch") < batch_id).select(F.max("_max_t")).first()[0]
+        after = marks.select(F.max("_max_t")).first()[0]
+        old_wm = None if before is None else before - delay_us
+        new_wm = None if after is None else after - delay_us
+
+        windows = (rows.join(in_force, order_col, "inner")
+                   .select(key, amount, "_wm", F.window(F.col(ts), size, slide).alias("_w"))
+                   .withColumn("_end", F.unix_micros("_w.end"))
+                   .filter(F.col("_wm").isNull() | (F.col("_end") > F.col("_wm"))))
+        (windows.groupBy(key, "_end").agg(F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_s"))
+         .write.mode("overwrite").parquet(os.path.join(parts_dir, f"batch={batch_id}")))
+        if new_wm is None:
+            return
+        parts = spark.read.parquet(parts_dir).filter(F.col("batch") <= batch_id)
+        due = F.col("_end") <= F.lit(new_wm)
+        if old_wm is not None:
+            due = due & (F.col("_end") > F.lit(old_wm))
+        (parts.filter(due).groupBy(key, "_end")
+         .agg(F.sum("_n").alias("events_15m"), F.sum("_s").alias("sum_amount_15m"))
+         .select(key, F.timestamp_micros("_end").alias("feature_ts"), "events_15m", "sum_amount_15m")
+         .write.mode("overwrite").parquet(os.path.join(target, f"batch={batch_id}")))
+
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=trigger or "5 minutes")
+    return writer.start()
