@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 #: Odd, so that its powers keep every bit of a 64-bit word hash in play.
@@ -43,6 +46,16 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return mixed(total)
 
 
+def portions(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of text, or one longer text."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(lengths, dtype=np.int64) // size
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            yield batch.slice(start, end - start)
+
+
 def texts(batch: pa.RecordBatch, column: str) -> list[bytes | None]:
     """A text column as UTF-8 bytes."""
     return batch.column(column).cast(pa.binary()).to_pylist()
