@@ -49,6 +49,23 @@ def totals_before(df: DataFrame, group: list[str], bucket: str, order: list[str]
             .drop("_weight", "_inside", "_shift"))
 
 
+def most_frequent(df: DataFrame, count: str, limit: int) -> DataFrame:
+    """The rows with the highest counts, at most ``limit`` of them.
+
+    Counts are grouped into levels an eighth of a doubling wide, and whole
+    levels are taken from the top while they fit.  Only the levels' sizes reach
+    the driver, so no task has to send its own candidates there."""
+    level = F.floor(F.log2(count) * 8)
+    sizes = df.where(F.col(count) > 0).groupBy(level.alias("level")).count().collect()
+    taken, lowest = 0, None
+    for at, size in sorted(sizes, reverse=True):
+        taken += size
+        if taken > limit:
+            break
+        lowest = at
+    return df.where((F.col(count) > 0) & (level >= lowest) if lowest is not None else F.lit(False))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Components of an undirected graph given as rows (a, b) of node ids.
 

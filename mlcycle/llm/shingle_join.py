@@ -11,11 +11,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mlcycle.llm.shared import connected_components, stored
+from mlcycle.llm.shared import connected_components, most_frequent, stored
 from mlcycle.llm.wordhash import WordHashes, sequence_hashes, texts
 from mlcycle.sources.tables import read_table
 
-#: Repeated shingles that are sent to all tasks: 16 bytes each.
+#: Repeated shingles that are sent to all tasks, at most: 16 bytes each.
 MOST_REPEATED = 1_000_000
 #: Shingles that one search task holds.
 BLOCK = 2_000_000
@@ -192,8 +192,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     found = stored(rows.mapInArrow(_summaries(words), "doc_id long, n_shingles long, key long, times long"),
                    "shingle-sets")
     sets = found.where("times = 0").select("doc_id", "n_shingles", "key")
-    often = (found.where("times > 0").groupBy("key").agg(F.sum("times").alias("times"))
-             .orderBy(F.desc("times"), "key").limit(MOST_REPEATED).toPandas())
+    repeated = stored(found.where("times > 0").groupBy("key").agg(F.sum("times").alias("times")), "repeated-shingles")
+    often = most_frequent(repeated, "times", MOST_REPEATED).toPandas()
     keys = often["key"].to_numpy(np.int64).view(np.uint64)
     by_key = np.argsort(keys)
     common = spark.sparkContext.broadcast((keys[by_key], often["times"].to_numpy(np.int64)[by_key]))
