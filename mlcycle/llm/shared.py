@@ -26,6 +26,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sent_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Let a join send ``df`` to all tasks if it is stored and has at most ``rows``
+    narrow rows; else the planner decides, as a rule for a sort-merge join."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def totals_before(df: DataFrame, group: list[str], bucket: str, order: list[str], weight: Column,
                   name: str) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over the rows of the same group that

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mlcycle.llm.shared import connected_components, most_frequent, stored
+from mlcycle.llm.shared import connected_components, most_frequent, sent_if_small, stored
 from mlcycle.llm.wordhash import WordHashes, sequence_hashes, texts
 from mlcycle.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def needed(size, percent: int):
 
 
 def _summaries(length: int):
-    """Per document its set's size and key, and per batch the shingles that several sets share."""
+    """Per document its set's size and key, and per batch the shingles that three or more sets share."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
@@ -51,7 +51,7 @@ def _summaries(length: int):
                 keys.append(key := set_key(found))
                 sets.setdefault(key, found)
             shared, times = np.unique(np.concatenate([*sets.values(), np.empty(0, np.uint64)]), return_counts=True)
-            shared, times = shared[times > 1].view(np.int64), times[times > 1]
+            shared, times = shared[times > 2].view(np.int64), times[times > 2]
             rest = len(shared)
             yield pa.RecordBatch.from_arrays([
                 pa.concat_arrays([batch.column("doc_id").cast(pa.int64()), pa.nulls(rest, pa.int64())]),
@@ -204,7 +204,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     one = (sets.join(families.withColumnRenamed("node", "key"), "key").groupBy("key", "family")
            .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
     members = stored(one, "family-members")
-    bodies = stored(rows.join(members.select("doc_id", "key", "family"), "doc_id").select("family", "key", "text")
+    bodies = stored(rows.join(sent_if_small(members.select("doc_id", "key", "family")), "doc_id").select("family", "key", "text")
                     .mapInArrow(_sets(words), "family long, key long, shingles binary"), "family-sets")
 
     total, = members.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mlcycle.llm.shared import stored
+from mlcycle.llm.shared import sent_if_small, stored
 from mlcycle.llm.wordhash import WordHashes, sequence_hashes, texts
 from mlcycle.sources.tables import read_table
 
@@ -130,7 +130,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 .groupBy("doc_id").agg(F.collect_set("node").alias("nodes")))
 
     short = grouped(named.mapInArrow(_prefixes(length), "node long, doc_id long"), True)
-    suspects = stored(named.join(short, "doc_id"), "repeat-suspects")
+    short = stored(short, "shared-prefixes")
+    suspects = stored(named.join(sent_if_small(short.select("doc_id")), "doc_id", "left_semi").join(short, "doc_id"),
+                      "repeat-suspects")
     repeated = grouped(suspects.mapInArrow(_candidates(length), "node long, doc_id long"), False)
     form = "doc_id long, n_words long, n_removed long, kept_sha256 string, whole_sha256 string, kept_text string"
     cut = (suspects.drop("nodes").join(repeated, "doc_id").mapInArrow(_cleaned(length, keep_text), form)
