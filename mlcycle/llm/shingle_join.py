@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mlcycle.llm.shared import connected_components, most_frequent, sent_if_small, stored
-from mlcycle.llm.wordhash import WordHashes, sequence_hashes, texts
+from mlcycle.llm.wordhash import WordHashes, distinct, met, sequence_hashes, texts
 from mlcycle.sources.tables import read_table
 
 #: Repeated shingles that are sent to all tasks, at most: 16 bytes each.
@@ -27,7 +27,7 @@ def shingle_set(text: bytes | None, hashes: WordHashes, length: int) -> np.ndarr
     words = hashes.of((text or b"").lower().split())
     if 0 < len(words) < length:
         return sequence_hashes(words, len(words))
-    return np.unique(sequence_hashes(words, length))
+    return distinct(sequence_hashes(words, length))
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -39,6 +39,11 @@ def needed(size, percent: int):
     return -(-percent * size // 100)
 
 
+def spare(size):
+    """How many shingles beyond the necessary ones a set shows in the search for company."""
+    return size // 10
+
+
 def _summaries(length: int):
     """Per document its set's size and key, and per batch the shingles that several sets share."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +68,7 @@ def _summaries(length: int):
 
 
 def _rare_shingles(length: int, percent: int, common):
-    """Per distinct set, its rarest shingles: so many that every similar set shares one of them."""
+    """Per distinct set, its rarest shingles: so many that similar sets share more than ``spare`` of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, (shared, times) = WordHashes(), common.value
         for batch in batches:
@@ -74,7 +79,7 @@ def _rare_shingles(length: int, percent: int, common):
                 if not len(found) or key in seen:
                     continue
                 seen.add(key)
-                count = len(found) - needed(len(found), percent) + 1
+                count = min(len(found), len(found) - needed(len(found), percent) + 1 + spare(len(found)))
                 at = np.searchsorted(shared, found)
                 at[at == len(shared)] = 0
                 often = np.where(shared[at] == found, times[at], 0) if len(shared) else np.zeros(len(found), np.int64)
@@ -82,23 +87,10 @@ def _rare_shingles(length: int, percent: int, common):
                 owners.append(np.full(count, key, np.int64))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(rows).view(np.int64)),
-                                                  pa.array(np.concatenate(owners))], names=["shingle", "key"])
+                                                  pa.array(np.concatenate(owners))], names=["node", "owner"])
     return run
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by shingle and key, link every set to the first one in each of its lists."""
-    shingle, first = np.empty(0, np.int64), np.empty(0, np.int64)
-    for batch in batches:
-        shingle = np.concatenate([shingle[-1:], batch.column("shingle").to_numpy()])
-        key = np.concatenate([first[-1:], batch.column("key").to_numpy()])
-        begins = np.append(True, shingle[1:] != shingle[:-1])
-        first = key[np.maximum.accumulate(np.where(begins, np.arange(len(key)), 0))]
-        link = key != first
-        pairs = np.unique(np.stack([first[link], key[link]], 1), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], names=["a", "b"])
-
-
 def _sets(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -177,9 +169,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Two documents link when their sets' Jaccard similarity reaches ``percent``;
     no such pair is missed.  Equal sets are treated as one.  Similar sets share
-    one of their rarest shingles, so sets that meet in no such list cannot link;
-    chains of such lists give families, and a search task gets some whole
-    families, or a pair of blocks of a large one.  What counts as rare follows
+    a tenth of their size among their rarest shingles, so sets that share fewer
+    with all others together cannot link.  Lists of the remaining sets by
+    shingle give families, and a search task gets some whole families, or a
+    pair of blocks of a large one.  What counts as rare follows
     from repeated shingles counted over all documents; it changes the work, not
     the result.
 
@@ -198,9 +191,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     by_key = np.argsort(keys)
     common = spark.sparkContext.broadcast((keys[by_key], often["times"].to_numpy(np.int64)[by_key]))
 
-    lists = (rows.select("text").mapInArrow(_rare_shingles(words, percent, common), "shingle long, key long")
-             .repartition("shingle").sortWithinPartitions("shingle", "key"))
-    families = connected_components(lists.mapInArrow(_stars, "a long, b long")).withColumnRenamed("component", "family")
+    lists = (rows.select("text").mapInArrow(_rare_shingles(words, percent, common), "node long, owner long")
+             .repartition("node").sortWithinPartitions("node", "owner"))
+    shared = stored(lists.mapInArrow(met(True), "owner long, node long"), "shared-shingles")
+    least = F.expr(f"ceil({percent} * n_shingles / 100) div 10") + 1
+    social = (shared.groupBy("owner").agg(F.count("*").alias("times"))
+              .join(sets.groupBy(F.col("key").alias("owner")).agg(F.first("n_shingles").alias("n_shingles")), "owner")
+              .where(F.col("times") >= least).select("owner"))
+    stars = shared.join(social, "owner").select(F.col("owner").alias("a"), F.min("owner").over(
+        Window.partitionBy("node")).alias("b")).where("a != b").distinct()
+    families = connected_components(stars).withColumnRenamed("component", "family")
     one = (sets.join(families.withColumnRenamed("node", "key"), "key").groupBy("key", "family")
            .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
     members = stored(one, "family-members")

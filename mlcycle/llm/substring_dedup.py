@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mlcycle.llm.shared import sent_if_small, stored
-from mlcycle.llm.wordhash import WordHashes, sequence_hashes, texts
+from mlcycle.llm.wordhash import WordHashes, met, sequence_hashes, texts
 from mlcycle.sources.tables import read_table
 
 #: Words of the short prefixes that suffixes are grouped by first.
@@ -40,25 +40,7 @@ def _prefixes(length: int):
             ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64)), pa.array(ids)],
-                names=["node", "doc_id"])
-    return run
-
-
-def _shared(with_first: bool):
-    """From rows sorted by node and document, keep those of nodes that several
-    documents reach; the first document's own row only if asked for."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        node, first = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in batches:
-            node = np.concatenate([node[-1:], batch.column("node").to_numpy()])
-            doc = np.concatenate([first[-1:], batch.column("doc_id").to_numpy()])
-            begins = np.append(True, node[1:] != node[:-1])
-            head = np.maximum.accumulate(np.where(begins, np.arange(len(node)), 0))
-            first = doc[head]
-            keep = doc != first
-            if with_first:
-                keep[head[keep]] = True
-            yield pa.RecordBatch.from_arrays([pa.array(doc[keep]), pa.array(node[keep])], names=["doc_id", "node"])
+                names=["node", "owner"])
     return run
 
 
@@ -74,7 +56,7 @@ def _candidates(length: int):
             ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64)), pa.array(ids)],
-                names=["node", "doc_id"])
+                names=["node", "owner"])
     return run
 
 
@@ -125,15 +107,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     named = rows.where("doc_id is not null and text is not null")
 
     def grouped(nodes: DataFrame, with_first: bool) -> DataFrame:
-        return (nodes.repartition("node").sortWithinPartitions("node", "doc_id")
-                .mapInArrow(_shared(with_first), "doc_id long, node long")
-                .groupBy("doc_id").agg(F.collect_set("node").alias("nodes")))
+        return (nodes.repartition("node").sortWithinPartitions("node", "owner")
+                .mapInArrow(met(with_first), "owner long, node long")
+                .groupBy(F.col("owner").alias("doc_id")).agg(F.collect_set("node").alias("nodes")))
 
-    short = grouped(named.mapInArrow(_prefixes(length), "node long, doc_id long"), True)
+    short = grouped(named.mapInArrow(_prefixes(length), "node long, owner long"), True)
     short = stored(short, "shared-prefixes")
     suspects = stored(named.join(sent_if_small(short.select("doc_id")), "doc_id", "left_semi").join(short, "doc_id"),
                       "repeat-suspects")
-    repeated = grouped(suspects.mapInArrow(_candidates(length), "node long, doc_id long"), False)
+    repeated = grouped(suspects.mapInArrow(_candidates(length), "node long, owner long"), False)
     form = "doc_id long, n_words long, n_removed long, kept_sha256 string, whole_sha256 string, kept_text string"
     cut = (suspects.drop("nodes").join(repeated, "doc_id").mapInArrow(_cleaned(length, keep_text), form)
            .dropDuplicates(["doc_id", "whole_sha256"]))

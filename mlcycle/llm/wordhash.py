@@ -56,6 +56,30 @@ def portions(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 23
             yield batch.slice(start, end - start)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for short arrays faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
 def texts(batch: pa.RecordBatch, column: str) -> list[bytes | None]:
     """A text column as UTF-8 bytes."""
     return batch.column(column).cast(pa.binary()).to_pylist()
+
+
+def met(with_first: bool):
+    """From rows sorted by node and owner, keep those of nodes with several owners;
+    the first owner's row only if asked for."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node, first = np.empty(0, np.int64), np.empty(0, np.int64)
+        for batch in batches:
+            node = np.concatenate([node[-1:], batch.column("node").to_numpy()])
+            owner = np.concatenate([first[-1:], batch.column("owner").to_numpy()])
+            begins = np.append(True, node[1:] != node[:-1])
+            head = np.maximum.accumulate(np.where(begins, np.arange(len(node)), 0))
+            first = owner[head]
+            keep = owner != first
+            if with_first:
+                keep[head[keep]] = True
+            yield pa.RecordBatch.from_arrays([pa.array(owner[keep]), pa.array(node[keep])], names=["owner", "node"])
+    return run
