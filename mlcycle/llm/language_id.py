@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mlcycle.llm.shared import sent_if_small, stored
+from mlcycle.llm.wordhash import portions
 from mlcycle.sources.tables import read_table
 
 #: The longest context, in bytes.
@@ -37,7 +39,7 @@ def _joined(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count each byte with its context, per language."""
-    for batch in batches:
+    for batch in portions(batches, "text"):
         languages = np.array(batch.column("lang").to_pylist(), object)
         bodies = _lowered(batch)
         for language in set(languages):
@@ -110,8 +112,13 @@ class ContextTrees:
             self._states = states
         return self._states
 
-    def code_lengths(self, bodies: list[bytes]) -> np.ndarray:
-        """Bits per text and language."""
+    def code_lengths(self, bodies: list[bytes], at_once: int = 1 << 20) -> np.ndarray:
+        """Bits per text and language, for about ``at_once`` bytes at a time."""
+        part = np.cumsum([0, *map(len, bodies)])[:-1] // at_once
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(bodies)]
+        return np.concatenate([self._code_lengths(bodies[a:b]) for a, b in zip(cuts, cuts[1:])])
+
+    def _code_lengths(self, bodies: list[bytes]) -> np.ndarray:
         out = np.zeros((len(bodies), len(self.languages)))
         data, history, starts = _joined(bodies)
         filled = np.flatnonzero(np.diff(starts))
@@ -133,9 +140,9 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang", key: str =
     labelled = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(language).alias("lang")).where(
         "text is not null and lang is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
-    chosen = (labelled.select("key", "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= per_language).select("key").distinct())
-    found = (labelled.join(chosen, "key", "left_semi").select("lang", "text")
+    chosen = stored(labelled.select("key", "lang").withColumn("place", F.row_number().over(order))
+                    .where(F.col("place") <= per_language).select("key").distinct(), "language-samples")
+    found = (labelled.join(sent_if_small(chosen), "key", "left_semi").select("lang", "text")
              .mapInArrow(_grams, "lang string, gram long, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(found["lang"].unique())
