@@ -130,7 +130,7 @@ class ContextTrees:
 
 
 def fit(docs: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id",
-        per_language: int = 2_000, most_states: int = 8_192) -> ContextTrees:
+        per_language: int = 1_000, most_states: int = 8_192) -> ContextTrees:
     """Learn byte statistics from labelled texts.
 
     At most ``per_language`` whole texts of each language are read, those with
