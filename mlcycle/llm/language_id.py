@@ -56,7 +56,8 @@ class ContextTrees:
     seen often enough.  ``bits[language][state * 256 + byte]`` is the exact
     code length under prediction by partial matching: a byte seen in the
     context codes by its share, another one pays for an escape and then codes
-    in the next shorter context, down to equal shares for all bytes.
+    in the next shorter context, without the bytes ruled out so far, down to
+    equal shares for all bytes.
     """
 
     def __init__(self, languages: list[str], grams: np.ndarray, counts: np.ndarray, most_states: int):
@@ -66,6 +67,8 @@ class ContextTrees:
         shares = np.full((1, 256, len(languages)), 1 / 256)
         parents, levels, room = np.zeros(1, np.int64), [], most_states
         for order in range(ORDER + 1):
+            if order and not len(before):  # too little text for longer contexts
+                break
             mask = (1 << 8 * order) - 1
             context, byte = grams >> 8 & mask, grams & 255
             kept, at, seen = np.unique(context, return_inverse=True, return_counts=True)
@@ -87,7 +90,8 @@ class ContextTrees:
             total, distinct = table.sum(1, keepdims=True), (table > 0).sum(1, keepdims=True)
             longer = np.maximum(total + distinct, 1)
             escape = np.where(total > 0, distinct / longer, 1.0)
-            shares = np.where(table > 0, table / longer, escape * shares[parents])
+            shorter = np.where(table > 0, 0, shares[parents])  # what was seen here can't follow an escape
+            shares = np.where(table > 0, table / longer, escape * shorter / np.maximum(shorter.sum(1, keepdims=True), 1e-300))
             before = kept[enough]
             self.contexts.append((order, before))
             levels.append(-np.log2(shares).astype(np.float32))
