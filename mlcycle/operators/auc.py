@@ -23,12 +23,13 @@ def _score_counts(scored: DataFrame, group_cols: list[str], score: str, label: s
 
 def _auc_from_running(run: DataFrame, group_cols: list[str]) -> DataFrame:
     # cum_neg includes this score's negatives; those below are cum_neg - neg.
-    contrib = F.col("pos") * ((F.col("cum_neg") - F.col("neg")) + F.col("neg") / F.lit(2.0))
+    # Pairs are counted as doubles: their number outgrows a long at a few billion rows.
+    contrib = F.col("pos").cast("double") * ((F.col("cum_neg") - F.col("neg")) + F.col("neg") / F.lit(2.0))
     agg = run.groupBy(*group_cols).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
                                        F.sum(contrib).alias("_num"))
     return agg.select(*group_cols, F.col("n_pos").cast("long"), F.col("n_neg").cast("long"),
                       F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-                             F.col("_num") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"))
+                             F.col("_num") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"))
 
 
 def exact_auc(scored: DataFrame, group_cols: list[str], score: str = "score", label: str = "label",
@@ -44,13 +45,15 @@ def binned_auc(scored: DataFrame, group_cols: list[str], score: str = "score", l
                num_bins: int = 1000) -> DataFrame:
     """AUC of a ROC curve down-sampled to about ``num_bins`` points per group.
 
-    Scores are cut at approximate quantiles and every bin is treated as one
+    Scores are cut at approximate quantiles of the rows, so a frequent score
+    gets a bin of its own, and every bin is treated as one
     tied score, so each group's curve has at most ``num_bins`` points and the
     final ordering runs over that many rows only.  The error is at most the
     largest bin's share of pairs, about ``1 / num_bins``.
     """
     counts = _score_counts(scored, group_cols, score, label)
-    cuts = range_buckets(counts, group_cols, "_s", num_bins)
+    rows = scored.filter(F.col(label).isNotNull() & is_finite(score)).withColumn("_s", F.col(score).cast("double"))
+    cuts = range_buckets(rows, group_cols, "_s", num_bins)
     binned = (null_safe_join(counts, cuts, group_cols, "left")
               .withColumn("_bin", bucket_of(F.col("_s"), F.col("_cuts")))
               .groupBy(*group_cols, "_bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))

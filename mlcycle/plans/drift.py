@@ -17,7 +17,9 @@ CUT = "2025-03-01T00:00:00"  # start of the current period (UTC)
 
 def _require_both_sides(df: DataFrame, metric: str) -> DataFrame:
     """Fail the job (lazily, on the executors) when a side is empty."""
-    empty = (F.col("n_baseline") == 0) | (F.col("n_current") == 0)
+    # An aggregate without a key gives a row even where neither side has values.
+    df = df.agg(*[F.first(c).alias(c) for c in df.columns])
+    empty = F.coalesce((F.col("n_baseline") == 0) | (F.col("n_current") == 0), F.lit(True))
     return df.withColumn(metric, F.when(empty, F.raise_error(F.lit(f"{metric}: a sample is empty")))
                          .otherwise(F.col(metric)))
 

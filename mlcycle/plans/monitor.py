@@ -227,12 +227,14 @@ def drift_checks(spark: SparkSession, base_dir: str, baseline_end: str = BASELIN
                       "metric_value", "threshold", "is_alert")
 
 
-def _slice_keys(log: DataFrame, pairs: list) -> DataFrame:
+def _slice_keys(log: DataFrame, pairs: list, extra: dict[str, Column] | None = None) -> DataFrame:
     items = [F.struct(F.lit(f).alias("feature_name"),
                       (F.lit(s) if s else F.lit(None)).cast("string").alias("slice_column"),
                       (F.col(s).cast("string") if s else F.lit(None).cast("string")).alias("slice_value"))
              for f, s in pairs]
-    rows = log.select(F.explode(F.array(*items)).alias("_k")).select("_k.*")
+    extra = extra or {}
+    rows = (log.select(*[c.alias(name) for name, c in extra.items()], F.explode(F.array(*items)).alias("_k"))
+            .select("_k.*", *extra))
     return (rows.filter(F.col("slice_column").isNull() | F.col("slice_value").isNotNull())
             .distinct())
 
@@ -259,6 +261,9 @@ def alerts_daily(spark: SparkSession, base_dir: str, baseline_end: str = BASELIN
     samples = samples.withColumn("alert_day", F.when(F.col(SIDE) == 1, F.col("alert_day")))
     keys = ["feature_name", "slice_column", "slice_value"]
     metrics = drift_metrics(samples, keys, split_cols=["alert_day"])
+    # A slice's day whose values are all missing still gets a row.
+    days = _slice_keys(log.filter(F.col("scored_ts") >= end), pairs, {"alert_day": utc_day("scored_ts")})
+    metrics = null_safe_join(days, metrics, [*keys, "alert_day"], "left")
     out = evaluate_checks(metrics, checks, [])
     return out.select("alert_day", "feature_name", "metric_name", "slice_column", "slice_value",
                       "metric_value", "threshold", "is_alert")

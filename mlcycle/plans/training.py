@@ -104,15 +104,18 @@ def _serving_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
         "request_id", "customer_id", "region", *gbt.NUMERIC)
 
 
-def challenger_model(spark: SparkSession, base_dir: str, seed: int = gbt.SEED + 1) -> PipelineModel:
-    """A second saved model: the tuned setting refit with another seed."""
-    path = os.path.join(dataset_dir(spark, base_dir), "models", "challenger_gbt")
+def challenger_model(spark: SparkSession, base_dir: str) -> PipelineModel:
+    """A second saved model: the runner-up of the current model's grid search,
+    fitted on all rows.  A new current setting brings a new challenger."""
+    load_tuned_model(spark, base_dir)
+    trials = spark.read.parquet(os.path.join(dataset_dir(spark, base_dir), "tuning_metrics"))
+    rank = [F.desc("is_best"), F.desc("mean_cv_auc"), "max_depth", "step_size"]
+    best, runner_up = trials.orderBy(*rank).limit(2).collect()
+    name = "_".join(f"{r.max_depth}-{r.step_size}" for r in (best, runner_up))
+    path = os.path.join(dataset_dir(spark, base_dir), "models", f"challenger_gbt_{name}")
     if not path_exists(spark, os.path.join(path, "metadata")):
-        best = spark.read.parquet(os.path.join(dataset_dir(spark, base_dir), "tuning_metrics")) \
-            .filter("is_best").first()
-        model = gbt.model_pipeline(seed, max_depth=best.max_depth, step_size=best.step_size) \
-            .fit(model_rows(spark, base_dir))
-        model.write().overwrite().save(path)
+        gbt.model_pipeline(max_depth=runner_up.max_depth, step_size=runner_up.step_size).fit(
+            model_rows(spark, base_dir)).write().overwrite().save(path)
     return PipelineModel.load(path)
 
 
