@@ -27,10 +27,10 @@ def layer_links(vectors: np.ndarray) -> np.ndarray:
     n = len(vectors)
     most = min(CHOSEN, n - 1)
     chosen = np.empty((n, most), np.int64)
-    for start in range(0, n, 1024):
-        close = vectors[start:start + 1024] @ vectors.T
+    for start in range(0, n, 256):
+        close = vectors[start:start + 256] @ vectors.T
         close[np.arange(len(close)), np.arange(start, start + len(close))] = -2
-        chosen[start:start + 1024] = np.argpartition(-close, most - 1, axis=1)[:, :most] if most else 0
+        chosen[start:start + 256] = np.argpartition(-close, most - 1, axis=1)[:, :most] if most else 0
     ends = np.concatenate([np.stack([np.repeat(np.arange(n), most), chosen.ravel()], 1),
                            np.stack([chosen.ravel(), np.repeat(np.arange(n), most)], 1)])
     own = np.arange(len(ends)) >= len(ends) // 2
@@ -48,10 +48,13 @@ class Graph:
     All nodes of a shard are known beforehand, so layers are linked in bulk
     from blocks of similarities instead of node by node."""
 
-    def __init__(self, vectors: np.ndarray, seed: int = 0):
+    def __init__(self, vectors: np.ndarray, layers: list | None = None):
+        """``layers`` are those of an earlier graph over the same vectors."""
         self.vectors = vectors.astype(np.float32)
-        level = np.floor(np.log(np.random.default_rng(seed).random(len(vectors))) / np.log(THINNING))
-        self.layers = []
+        self.layers = layers or []
+        if layers:
+            return
+        level = np.floor(np.log(np.random.default_rng(0).random(len(vectors))) / np.log(THINNING))
         for at in range(int(level.max()) + 1):
             nodes = np.flatnonzero(level >= at)
             self.layers.append((nodes, layer_links(self.vectors[nodes])))
@@ -156,7 +159,7 @@ def _matrix(column: pd.Series) -> np.ndarray:
 
 
 def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", least: float = 0.9,
-                 beam: int = 64, recall: float = 0.99, shard_rows: int = 32_768, block_rows: int = 4_096) -> DataFrame:
+                 beam: int = 64, recall: float = 0.99, shard_rows: int = 65_536, block_rows: int = 8_192) -> DataFrame:
     """Link vectors whose cosine is at least ``least`` and find what hangs together.
 
     Equal vectors are treated as one.  The others are dealt over shards of
@@ -189,7 +192,7 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
         group = group.sort_values("id")
         matrix = unit(_matrix(group["vector"]))
         return pd.DataFrame({"shard": [group["shard"].iloc[0]], "graph": [pickle.dumps(
-            (Graph(matrix), matrix, group["id"].to_numpy(), group["copies"].to_numpy()))]})
+            (Graph(matrix).layers, matrix, group["id"].to_numpy(), group["copies"].to_numpy()))]})
 
     def gather(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"block": [group["block"].iloc[0]], "ids": [group["id"].to_numpy().tobytes()],
@@ -197,7 +200,8 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
 
     def ask(group: pd.DataFrame) -> pd.DataFrame:
         import pickle
-        graph, matrix, ids, copies = pickle.loads(group["graph"].iloc[0])
+        layers, matrix, ids, copies = pickle.loads(group["graph"].iloc[0])
+        graph = Graph(matrix, layers)
         own = np.frombuffer(group["ids"].iloc[0], np.int64)
         queries = np.frombuffer(group["queries"].iloc[0], np.float64).reshape(len(own), -1)
         query, node = linked(graph, matrix, queries, least, beam, recall)
@@ -213,7 +217,9 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embe
     asked = (distinct.withColumn("block", F.pmod(F.shiftright(place, 20), F.lit(blocks))).groupBy("block")
              .applyInPandas(gather, "block long, ids binary, queries binary")
              .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))))
-    found = stored(asked.join(stored(graphs, "vector-graphs"), "shard").groupBy("block", "shard")
+    # Dealt anew by block and shard: the join alone would leave all of a shard's blocks in one task.
+    found = stored(asked.join(stored(graphs, "vector-graphs"), "shard")
+                   .repartition(shards * blocks, "block", "shard").groupBy("block", "shard")
                    .applyInPandas(ask, "id long, links long, low long"), "vector-links")
     components = connected_components(found.select(F.col("id").alias("a"), F.col("low").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
