@@ -22,6 +22,31 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def nearest(close: np.ndarray, most: int) -> np.ndarray:
+    """The columns of the ``most`` highest values in each row.
+
+    A cut estimated from every 32nd column leaves few candidates to choose
+    from; rows where it leaves too few or too many are searched whole."""
+    out = np.empty((len(close), most), np.int64)
+    whole = np.ones(len(close), bool)
+    part = close[:, ::32]
+    if part.shape[1] > 256:
+        cut = np.partition(part, -4, axis=1)[:, -4]
+        row, column = np.nonzero(close >= cut[:, None])
+        counts = np.bincount(row, minlength=len(close))
+        whole = (counts < most) | (counts > 1024)
+        table = np.full((len(close), 1025), -3, np.float32)
+        names = np.zeros((len(close), 1025), np.int64)
+        place = np.minimum(np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts), 1024)
+        table[row, place], names[row, place] = close[row, column], column
+        width = max(most, int(counts[~whole].max(initial=0)))
+        best = np.argpartition(-table[:, :width], most - 1, axis=1)[:, :most]
+        out = np.take_along_axis(names, best, 1)
+    if whole.any():
+        out[whole] = np.argpartition(-close[whole], most - 1, axis=1)[:, :most]
+    return out
+
+
 def layer_links(vectors: np.ndarray) -> np.ndarray:
     """Neighbour table of one graph layer: each node's nearest ones and nodes it is nearest to."""
     n = len(vectors)
@@ -30,7 +55,7 @@ def layer_links(vectors: np.ndarray) -> np.ndarray:
     for start in range(0, n, 256):
         close = vectors[start:start + 256] @ vectors.T
         close[np.arange(len(close)), np.arange(start, start + len(close))] = -2
-        chosen[start:start + 256] = np.argpartition(-close, most - 1, axis=1)[:, :most] if most else 0
+        chosen[start:start + 256] = nearest(close, most) if most else 0
     ends = np.concatenate([np.stack([np.repeat(np.arange(n), most), chosen.ravel()], 1),
                            np.stack([chosen.ravel(), np.repeat(np.arange(n), most)], 1)])
     own = np.arange(len(ends)) >= len(ends) // 2
@@ -83,9 +108,10 @@ class Graph:
         ids[:, 1:][ids[:, 1:] == ids[:, :-1]] = -1
         close[ids < 0] = -2
         done = ids < 0
+        step = max(8, beam // 16)  # nodes whose neighbours are looked at together
         while True:
             open_ = np.where(done, -3, close)
-            pick = np.argpartition(-open_, min(3, beam - 1), axis=1)[:, :4]
+            pick = np.argpartition(-open_, min(step, beam) - 1, axis=1)[:, :step]
             live = ~done[rows, pick]
             active = np.flatnonzero(live.any(1))
             if not len(active):
