@@ -102,3 +102,30 @@ def build_training_table(spark: SparkSession, base_dir: str, mode: str = "create
 BUILD_TRAINING_TABLE_SQL = """
 SELECT customer_id, event_ts, event_ts AS label_ts, amount, region, label FROM bronze_events
 """
+
+
+KNOWN_REGIONS = ("NA", "EMEA", "APAC", "LATAM")
+
+
+def merge_deliveries(bronze: DataFrame) -> DataFrame:
+    """One row per real event: repeated and re-delivered records merged.
+
+    Customer ids and regions lose surrounding white space and case first; an
+    empty id and an unknown region become NULL.  Records that then agree in
+    customer, time, amount, region and label are one event, NULL equal to NULL.
+    """
+    def tidy(name: str):
+        return F.upper(F.regexp_replace(name, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+
+    region = tidy("region")
+    rows = bronze.select(F.nullif(tidy("customer_id"), F.lit("")).alias("customer_id"), "event_ts", "amount",
+                         F.when(region.isin(*KNOWN_REGIONS), region).alias("region"), "label", "channel", "ingest_ts")
+    return rows.groupBy("customer_id", "event_ts", "amount", "region", "label").agg(
+        F.max("channel").alias("channel"), F.min("ingest_ts").alias("first_ingest_ts"), F.count("*").alias("n_deliveries"))
+
+
+def clean_events_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the table of real events, so that features and labels count each once."""
+    path = os.path.join(dataset_dir(spark, base_dir), "clean_events")
+    write_table(merge_deliveries(read_table(spark, base_dir, "bronze_events")), path)
+    return spark.read.parquet(path)

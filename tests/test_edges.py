@@ -67,3 +67,22 @@ def test_trials_do_not_depend_on_partitions(spark):
              for n in (1, 7)]
     assert found[0] == found[1]
     assert len(found[0]) == 6 and sum(r[-1] for r in found[0]) == 1
+
+
+def test_deliveries_merge_to_events(spark, tiny_dir):
+    from mlcycle.plans.events import merge_deliveries
+    noon, later = dt.datetime(2025, 1, 1, 12), dt.datetime(2025, 1, 2)
+    nan = float("nan")
+    rows = [("C1", noon, 5.0, "EMEA", 1, None, later), (" c1\u00a0", noon, 5.0, "emea ", 1, "web", noon),
+            ("C1", noon, 5.0, "N/A", 1, "web", noon), ("  ", None, nan, None, None, None, later),
+            (None, None, nan, "mars", None, None, noon)]
+    found = merge_deliveries(spark.createDataFrame(
+        rows, "customer_id string, event_ts timestamp, amount double, region string, label int, channel string, "
+              "ingest_ts timestamp")).collect()
+    assert sorted((r.customer_id or "", r.region or "", r.channel or "", r.n_deliveries) for r in found) == [
+        ("", "", "", 2), ("C1", "", "web", 1), ("C1", "EMEA", "web", 2)]
+    assert all(r.first_ingest_ts == noon for r in found)
+    bronze = spark.read.parquet(f"{tiny_dir}/bronze_events.parquet")
+    merged = merge_deliveries(bronze)
+    assert merged.agg({"n_deliveries": "sum"}).first()[0] == bronze.count()
+    assert merged.count() == merge_deliveries(bronze.unionByName(bronze)).count()
