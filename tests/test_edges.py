@@ -86,3 +86,20 @@ def test_deliveries_merge_to_events(spark, tiny_dir):
     merged = merge_deliveries(bronze)
     assert merged.agg({"n_deliveries": "sum"}).first()[0] == bronze.count()
     assert merged.count() == merge_deliveries(bronze.unionByName(bronze)).count()
+
+
+def test_any_number_of_rule_candidates(spark):
+    from mlcycle.plans.rollout import evaluate_rule_candidates
+    log = [(0.1, 0), (0.4, 1), (0.4, 0), (0.8, 1), (None, 1), (float("nan"), 0), (0.9, None)]
+    rules = [(f"m{k}", k / 1000, dt.datetime(2025, 1, 1), k) for k in range(1500)]
+    found = evaluate_rule_candidates(
+        spark.createDataFrame(log, "score double, label int"),
+        spark.createDataFrame(rules, "model_uri string, threshold double, registered_ts timestamp, list_position int")).collect()
+    assert len(found) == 1500
+
+    def auc(threshold):
+        said = [(int(s is not None and s == s and s >= threshold), y) for s, y in log if y is not None]
+        pairs = [(a > b) + (a == b) / 2 for a, y in said if y for b, z in said if not z]
+        return sum(pairs) / len(pairs)
+
+    assert all(r.n_rows == 6 and r.auc == pytest.approx(auc(r.threshold)) for r in found)
