@@ -117,7 +117,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       "repeat-suspects")
     repeated = grouped(suspects.mapInArrow(_candidates(length), "node long, owner long"), False)
     form = "doc_id long, n_words long, n_removed long, kept_sha256 string, whole_sha256 string, kept_text string"
-    cut = (suspects.drop("nodes").join(repeated, "doc_id").mapInArrow(_cleaned(length, keep_text), form)
+    repeated = stored(repeated, "repeated-windows")
+    cut = (suspects.drop("nodes").join(sent_if_small(repeated.select("doc_id")), "doc_id", "left_semi")
+           .join(repeated, "doc_id").mapInArrow(_cleaned(length, keep_text), form)
            .dropDuplicates(["doc_id", "whole_sha256"]))
     whole = rows.withColumn("nodes", F.lit(None).cast("array<long>")).mapInArrow(_cleaned(length, keep_text), form)
     columns = ["n_removed", "kept_sha256", *["kept_text"] * keep_text]
