@@ -32,12 +32,11 @@ def _auc_from_running(run: DataFrame, group_cols: list[str]) -> DataFrame:
                              F.col("_num") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"))
 
 
-def exact_auc(scored: DataFrame, group_cols: list[str], score: str = "score", label: str = "label",
-              buckets: int = 64) -> DataFrame:
+def exact_auc(scored: DataFrame, group_cols: list[str], score: str = "score", label: str = "label") -> DataFrame:
     """Exact AUC per group over rows with a label and a finite score:
     ``n_pos``, ``n_neg``, ``auc`` (NULL when a class is missing)."""
     counts = _score_counts(scored, group_cols, score, label)
-    run = running_totals(counts, group_cols, "_s", ["neg"], buckets)
+    run = running_totals(counts, group_cols, "_s", ["neg"])
     return _auc_from_running(run, group_cols)
 
 

@@ -1,9 +1,9 @@
 """Two-sample drift metrics over long-format samples.
 
 A sample table has group columns (feature, slice, day, ...), a side column
-(0 for the baseline, 1 for the current sample) and a double value.  All
-metrics are computed for every group in one job, with partial aggregation
-before every shuffle; no sample is collected to the driver.
+(0 for the baseline, 1 for the current sample) and a double value.  It is first
+reduced to a count per distinct value, written once, and every metric of every
+group is read from those counts; no sample is collected to the driver.
 
 * KS: ``max |B(x) - C(x)|`` over every value of either side, with B and C the
   shares of each side at or below x.  Exact, from running counts.
@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from mlcycle.functions.columns import is_finite
 from mlcycle.operators.ranking import null_safe_join, running_totals
+from mlcycle.session import saved
 
 SIDE = "_side"
 VALUE = "x"
+N = "_n"     # how often a value occurs on its side
 SHARE_FLOOR = 1e-8  # smallest share a PSI bin may take, so empty bins stay finite
 
 
@@ -35,6 +37,19 @@ def samples_from(df: DataFrame, value: Column, is_current: Column, groups: dict[
             .filter(F.col(SIDE).isNotNull() & is_finite(VALUE)))
 
 
+def value_counts(samples: DataFrame, group_cols: list[str]) -> DataFrame:
+    """How often each value occurs per group and side, written once.  Counts
+    pass through unchanged, so one table can serve several metrics."""
+    if N in samples.columns:
+        return samples
+    return saved(samples.groupBy(*group_cols, SIDE, VALUE).agg(F.count(F.lit(1)).alias(N)), "value-counts")
+
+
+def _count_where(condition: Column) -> Column:
+    """Sum of the counts that meet a condition, 0 where none does."""
+    return F.sum(F.when(condition, F.col(N)).otherwise(F.lit(0)))
+
+
 def _grouped(fn):
     """Run an ungrouped call as one constant group, so every join has a key
     (the one-row side is then broadcast by adaptive execution)."""
@@ -49,7 +64,7 @@ def _grouped(fn):
 
 
 @_grouped
-def ks_distance(samples: DataFrame, group_cols: list[str], buckets: int = 64,
+def ks_distance(samples: DataFrame, group_cols: list[str],
                 split_cols: list[str] | None = None) -> DataFrame:
     """Exact two-sample KS per group: ``n_baseline``, ``n_current``, ``ks``
     (NULL when a side is empty).
@@ -64,20 +79,19 @@ def ks_distance(samples: DataFrame, group_cols: list[str], buckets: int = 64,
     total over the group's distinct values.
     """
     split_cols = split_cols or []
+    values = value_counts(samples, group_cols + split_cols)
     if not split_cols:
-        return _ks_single(samples, group_cols, buckets)
-    base = (samples.filter(F.col(SIDE) == 0).groupBy(*group_cols, VALUE)
-            .agg(F.count(F.lit(1)).alias("nb")))
-    cur = (samples.filter(F.col(SIDE) == 1).groupBy(*group_cols, *split_cols, VALUE)
-           .agg(F.count(F.lit(1)).alias("nc")))
+        return _ks_single(values, group_cols)
+    base = values.filter(F.col(SIDE) == 0).groupBy(*group_cols, VALUE).agg(F.sum(N).alias("nb"))
+    cur = values.filter(F.col(SIDE) == 1).select(*group_cols, *split_cols, VALUE, F.col(N).alias("nc"))
     n_base = base.groupBy(*group_cols).agg(F.sum("nb").alias("n_baseline"))
     n_cur = cur.groupBy(*group_cols, *split_cols).agg(F.sum("nc").alias("n_current"))
 
     # Baseline share at and strictly below every value of either side.
     points = (base.unionByName(cur.select(*group_cols, VALUE, F.lit(0).cast("long").alias("nb")))
               .groupBy(*group_cols, VALUE).agg(F.sum("nb").alias("nb")))
-    b_run = running_totals(points, group_cols, VALUE, ["nb"], buckets)
-    c_run = running_totals(cur, group_cols + split_cols, VALUE, ["nc"], buckets)
+    b_run = running_totals(points, group_cols, VALUE, ["nb"])
+    c_run = running_totals(cur, group_cols + split_cols, VALUE, ["nc"])
     both = null_safe_join(c_run, b_run, group_cols + [VALUE], "left")
     both = null_safe_join(both, n_base, group_cols, "left")
     both = null_safe_join(both, n_cur, group_cols + split_cols, "left")
@@ -87,24 +101,19 @@ def ks_distance(samples: DataFrame, group_cols: list[str], buckets: int = 64,
     per_split = both.groupBy(*group_cols, *split_cols).agg(
         F.max(F.when(nb_ > 0, F.greatest(at, below))).alias("ks"))
     keys = group_cols + split_cols
-    if split_cols:
-        # Every split exists on the current side; baseline-only groups have no split.
-        out = null_safe_join(n_cur, per_split, keys, "left")
-        out = null_safe_join(out, n_base, group_cols, "left")
-        return out.select(*keys, F.coalesce("n_baseline", F.lit(0)).cast("long").alias("n_baseline"),
-                          F.col("n_current").cast("long"), "ks")
-    out = null_safe_join(n_base, n_cur, group_cols, "full")
-    out = null_safe_join(out, per_split, group_cols, "left")
-    return out.select(*group_cols, F.coalesce("n_baseline", F.lit(0)).cast("long").alias("n_baseline"),
-                      F.coalesce("n_current", F.lit(0)).cast("long").alias("n_current"), "ks")
-
-
-def _ks_single(samples: DataFrame, group_cols: list[str], buckets: int) -> DataFrame:
+    # Every split exists on the current side; baseline-only groups have no split.
+    out = null_safe_join(n_cur, per_split, keys, "left")
+    out = null_safe_join(out, n_base, group_cols, "left")
+    return out.select(*keys, F.coalesce("n_baseline", F.lit(0)).cast("long").alias("n_baseline"),
+                      F.col("n_current").cast("long"), "ks")
+
+
+def _ks_single(values: DataFrame, group_cols: list[str]) -> DataFrame:
     """KS with one current sample per group: one table of both sides' counts
     per distinct value and one running total over it."""
-    counts = samples.groupBy(*group_cols, VALUE).agg(
-        F.count_if(F.col(SIDE) == 0).alias("nb"), F.count_if(F.col(SIDE) == 1).alias("nc"))
-    run = running_totals(counts, group_cols, VALUE, ["nb", "nc"], buckets)
+    counts = values.groupBy(*group_cols, VALUE).agg(
+        _count_where(F.col(SIDE) == 0).alias("nb"), _count_where(F.col(SIDE) == 1).alias("nc"))
+    run = running_totals(counts, group_cols, VALUE, ["nb", "nc"])
     totals = counts.groupBy(*group_cols).agg(F.sum("nb").alias("n_baseline"), F.sum("nc").alias("n_current"))
     gap = F.abs(F.col("cum_nb") / F.col("n_baseline") - F.col("cum_nc") / F.col("n_current"))
     per_group = (null_safe_join(run, totals, group_cols)
@@ -131,16 +140,17 @@ def binned_counts(samples: DataFrame, group_cols: list[str], bins: int = 10,
     baseline bins; the baseline is counted once per group, not per split.
     """
     split_cols = split_cols or []
-    bounds = (samples.filter(F.col(SIDE) == 0).groupBy(*group_cols)
+    values = value_counts(samples, group_cols + split_cols)
+    bounds = (values.filter(F.col(SIDE) == 0).groupBy(*group_cols)
               .agg(F.min(VALUE).alias("lo"), F.max(VALUE).alias("hi")))
-    binned = (null_safe_join(samples, bounds, group_cols, "left")
+    binned = (null_safe_join(values, bounds, group_cols, "left")
               .withColumn("_bin", F.when(F.col("lo").isNotNull(),
                                          _bin_expr(F.col(VALUE), F.col("lo"), F.col("hi"), bins))))
 
     def counted(side: int, name: str, keys: list[str]) -> DataFrame:
         rows = binned.filter(F.col(SIDE) == side)
-        aggs = [F.count(F.lit(1)).alias(f"n_{name}")]
-        aggs += [F.count_if(F.col("_bin") == i).alias(f"_{name}{i}") for i in range(bins)]
+        aggs = [F.sum(N).alias(f"n_{name}")]
+        aggs += [_count_where(F.coalesce(F.col("_bin") == i, F.lit(False))).alias(f"_{name}{i}") for i in range(bins)]
         return rows.groupBy(*keys).agg(*aggs).select(
             *keys, f"n_{name}", F.array(*[F.col(f"_{name}{i}") for i in range(bins)]).alias(f"{name}_counts"))
 
@@ -195,12 +205,13 @@ def histogram(samples: DataFrame, group_cols: list[str], bins: int = 10) -> Data
 
 
 @_grouped
-def drift_metrics(samples: DataFrame, group_cols: list[str], bins: int = 10, buckets: int = 64,
+def drift_metrics(samples: DataFrame, group_cols: list[str], bins: int = 10,
                   split_cols: list[str] | None = None) -> DataFrame:
     """KS and PSI per group (and current split), with both sample sizes."""
     split_cols = split_cols or []
-    k = ks_distance(samples, group_cols, buckets, split_cols=split_cols)
-    p = psi(samples, group_cols, bins, split_cols).drop("n_baseline", "n_current")
+    values = value_counts(samples, group_cols + split_cols)
+    k = ks_distance(values, group_cols, split_cols)
+    p = psi(values, group_cols, bins, split_cols).drop("n_baseline", "n_current")
     return null_safe_join(k, p, group_cols + split_cols, "left")
 
 

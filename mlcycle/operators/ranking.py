@@ -1,10 +1,10 @@
 """Running totals along an ordered value, per group, without a global sort.
 
 ``Window.partitionBy(group).orderBy(value)`` would move a whole group into one
-task.  Instead the ordered values are cut into ranges at approximate
-quantiles, totals are summed per range, a prefix offset is computed over the
-few ranges of each group, and the running total inside each range is added to
-its offset.  The cut points only affect balance; the totals are exact.
+task.  Instead Spark partitions the rows by range of (group, value), totals are
+summed per range, a prefix offset is computed over the ranges of each group,
+and the running total inside each range is added to its offset.  The ranges only
+affect balance; the totals are exact.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mlcycle.session import saved
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on columns that may be NULL (NULL matches NULL), keeping one copy of each key."""
@@ -25,7 +27,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_rk_{k}" for k in keys])
 
 
-def range_buckets(df: DataFrame, group_cols: list[str], value_col: str, buckets: int = 64,
+def range_buckets(df: DataFrame, group_cols: list[str], value_col: str, buckets: int,
                   accuracy: int = 10_000) -> DataFrame:
     """Per group, up to ``buckets - 1`` cut points at approximate quantiles of
     ``value_col``; one small row per group."""
@@ -39,25 +41,24 @@ def bucket_of(value: Column, cuts: Column) -> Column:
     return F.size(F.filter(cuts, lambda c: c < value))
 
 
-def running_totals(counts: DataFrame, group_cols: list[str], order_col: str, sum_cols: list[str],
-                   buckets: int = 64) -> DataFrame:
+def running_totals(counts: DataFrame, group_cols: list[str], order_col: str, sum_cols: list[str]) -> DataFrame:
     """Add ``cum_<c>`` = the sum of ``c`` over rows of the same group with
     ``order_col`` at or below this row's, for a table with one row per group
-    and distinct ``order_col`` value."""
-    cuts = range_buckets(counts, group_cols, order_col, buckets)
-    with_bucket = (null_safe_join(counts, cuts, group_cols, "left")
-                   .withColumn("_bucket", F.coalesce(bucket_of(F.col(order_col), F.col("_cuts")), F.lit(0)))
-                   .drop("_cuts"))
-    per_bucket = with_bucket.groupBy(*group_cols, "_bucket").agg(
-        *[F.sum(c).alias(f"_bsum_{c}") for c in sum_cols])
-    wb = (Window.partitionBy(*group_cols).orderBy("_bucket")
-          .rowsBetween(Window.unboundedPreceding, -1)) if group_cols else \
-        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*group_cols, "_bucket", *[
-        F.coalesce(F.sum(f"_bsum_{c}").over(wb), F.lit(0)).alias(f"_off_{c}") for c in sum_cols])
-    wr = (Window.partitionBy(*group_cols, "_bucket").orderBy(order_col)
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inner = with_bucket.select("*", *[F.sum(c).over(wr).alias(f"_in_{c}") for c in sum_cols])
-    joined = null_safe_join(inner, offsets, group_cols + ["_bucket"], "left")
+    and distinct ``order_col`` value.
+
+    The number of ranges follows ``spark.sql.shuffle.partitions`` and adaptive
+    execution, so it grows with the data.  The ranges are written once: every
+    later step must see the same ones.
+    """
+    ranged = saved(counts.repartitionByRange(*group_cols, order_col)
+                   .withColumn("_range", F.spark_partition_id()), "ranges")
+    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy(*group_cols, "_range").agg(*[F.sum(c).alias(f"_sum_{c}") for c in sum_cols])
+               .select(*group_cols, "_range", *[
+                   F.coalesce(F.sum(f"_sum_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols]))
+    within = (Window.partitionBy(*group_cols, "_range").orderBy(order_col)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    inner = ranged.select("*", *[F.sum(c).over(within).alias(f"_in_{c}") for c in sum_cols])
+    joined = null_safe_join(inner, offsets, group_cols + ["_range"], "left")
     return joined.select(*counts.columns, *[
         (F.col(f"_in_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in sum_cols])

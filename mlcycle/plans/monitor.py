@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mlcycle.functions.columns import as_utc_timestamp_literal, is_finite, utc_day
 from mlcycle.operators.auc import binned_auc, exact_auc
-from mlcycle.operators.drift import SIDE, VALUE, drift_metrics, ks_distance, psi
+from mlcycle.operators.drift import SIDE, VALUE, drift_metrics, psi, value_counts
 from mlcycle.operators.ranking import null_safe_join
 from mlcycle.session import dataset_dir
 from mlcycle.sources.bronze import write_table
@@ -19,8 +19,7 @@ from mlcycle.sources.tables import read_table
 BASELINE_END = "2025-03-01T00:00:00"  # the baseline period ends here (UTC)
 SLICES = ("region", "country")
 DRIFT_FEATURES = ("avg_amount_30d", "event_count_30d", "score")
-AUC_FLOOR = 0.75          # retrain when ROC AUC on labelled traffic falls below this
-MAX_CONFIG_ROWS = 10_000  # drift checks are configuration, read to build the plan
+AUC_FLOOR = 0.75  # retrain when ROC AUC on labelled traffic falls below this
 
 
 def _log(spark, base_dir) -> DataFrame:
@@ -82,32 +81,16 @@ FROM s GROUP BY slice_column, slice_value
 """
 
 
-def log_samples(log: DataFrame, features: list[str], slices: list[str | None],
-                baseline_end: Column, keep_null_slices: bool = False,
-                extra: dict[str, Column] | None = None) -> DataFrame:
-    """Long-format drift samples from the log: one row per (row, feature,
-    slice) with side 0 before ``baseline_end`` and 1 from it on.
-
-    ``slices`` lists slice columns; ``None`` stands for the whole log, with
-    ``slice_column`` and ``slice_value`` both NULL.  Only finite values stay.
-    """
-    extra = extra or {}
-    items = []
-    for f in features:
-        for s in slices:
-            items.append(F.struct(
-                F.lit(f).alias("feature_name"),
-                (F.lit(s) if s else F.lit(None)).cast("string").alias("slice_column"),
-                (F.col(s).cast("string") if s else F.lit(None).cast("string")).alias("slice_value"),
-                F.col(f).cast("double").alias(VALUE)))
-    rows = (log.filter(F.col("scored_ts").isNotNull())
-            .select(*[c.alias(n) for n, c in extra.items()],
-                    F.when(F.col("scored_ts") >= baseline_end, 1).otherwise(0).alias(SIDE),
-                    F.explode(F.array(*items)).alias("_f")))
-    rows = rows.select(*extra.keys(), SIDE, "_f.*")
-    if not keep_null_slices:
-        rows = rows.filter(F.col("slice_column").isNull() | F.col("slice_value").isNotNull())
-    return rows.filter(is_finite(VALUE))
+def log_samples(log: DataFrame, features: tuple[str, ...], slices: tuple[str, ...], baseline_end: Column) -> DataFrame:
+    """Long-format drift samples from the log: one row per logged request, feature
+    and slice (the whole log and each slice column), with side 0 before
+    ``baseline_end`` and 1 from it on.  Only finite values stay."""
+    values = F.array(*[F.struct(F.lit(f).alias("feature_name"), F.col(f).cast("double").alias(VALUE)) for f in features])
+    return (log.filter(F.col("scored_ts").isNotNull())
+            .select(F.when(F.col("scored_ts") >= baseline_end, 1).otherwise(0).alias(SIDE),
+                    _slice_structs(slices, keep_null=False).alias("_slices"), F.explode(values).alias("_f"))
+            .filter(is_finite(F.col(f"_f.{VALUE}")))
+            .select(SIDE, "_f.*", F.explode("_slices").alias("_s")).select(SIDE, "feature_name", VALUE, "_s.*"))
 
 
 SLICED_DRIFT_SQL = """
@@ -169,39 +152,67 @@ def sliced_drift(spark: SparkSession, base_dir: str, baseline_end: str = BASELIN
     """KS and PSI of several log columns, overall and per region and country,
     in one job."""
     log = _log(spark, base_dir)
-    samples = log_samples(log, list(DRIFT_FEATURES), [None, *SLICES], as_utc_timestamp_literal(baseline_end))
-    samples = samples.withColumn("slice_column", F.coalesce("slice_column", F.lit("overall")))
+    samples = log_samples(log, DRIFT_FEATURES, SLICES, as_utc_timestamp_literal(baseline_end))
     return drift_metrics(samples, ["feature_name", "slice_column", "slice_value"]).select(
         "feature_name", "slice_column", "slice_value", "n_baseline", "n_current", "ks", "psi")
 
 
-def read_drift_checks(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list]:
-    """The distinct drift checks and the (feature, slice column) pairs they need.
-
-    The check table is configuration: it is read once, with a size guard,
-    to decide which features and slices the plan computes.
-    """
-    checks = read_table(spark, base_dir, "drift_thresholds").select(
+def read_drift_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The distinct drift checks."""
+    return read_table(spark, base_dir, "drift_thresholds").select(
         "feature_name", "metric_name", "slice_column", "threshold").distinct()
-    pairs = checks.select("feature_name", "slice_column").distinct().limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(pairs) > MAX_CONFIG_ROWS:
-        raise ValueError("too many drift checks to plan in one job")
-    return checks, [(r.feature_name, r.slice_column) for r in pairs]
 
 
-def _check_samples(log: DataFrame, pairs: list, baseline_end: Column,
-                   extra: dict[str, Column] | None = None) -> DataFrame:
-    frames = None
-    by_slice: dict = {}
-    for feature, slice_col in pairs:
-        by_slice.setdefault(slice_col, []).append(feature)
-    for slice_col, feats in sorted(by_slice.items(), key=lambda kv: str(kv[0])):
-        part = log_samples(log, feats, [slice_col], baseline_end, extra=extra)
-        frames = part if frames is None else frames.unionByName(part)
-    return frames
+def checked_values(log: DataFrame, checks: DataFrame, baseline_end: Column) -> DataFrame:
+    """The log in long form: a row per logged request, checked feature and slice,
+    with its day and side.  Missing values stay, as their slices count too.
+
+    Which of the log's columns the checks name is read as one row of flags, so
+    the scan reads only those; the checks themselves meet the rows in a join.
+    """
+    named = [F.bool_or(F.col(k).eqNullSafe(c)).alias(f"{k}.{c}") for k in ("feature_name", "slice_column") for c in log.columns]
+    unknown = ~F.col("feature_name").isin(log.columns) | ~F.coalesce(F.col("slice_column").isin(log.columns), F.lit(True))
+    flags = checks.agg(*named, F.max(F.when(unknown, F.struct("feature_name", "slice_column"))).alias("unknown")).first()
+    if flags["unknown"]:
+        raise ValueError(f"a drift check names a column that the log lacks: {tuple(flags['unknown'])}")
+    features, slices = ([c for c in log.columns if flags[f"{k}.{c}"]] for k in ("feature_name", "slice_column"))
+
+    def entries(names: list[str], kind: str) -> Column:
+        pairs = [F.struct(F.lit(c).alias("name"), F.col(c).cast(kind).alias("value")) for c in names]
+        return F.array(*pairs) if pairs else F.array().cast(f"array<struct<name: string, value: {kind}>>")
+
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("value")))
+    is_current = F.coalesce(F.col("scored_ts") >= baseline_end, F.lit(False))
+    rows = (log.filter(F.col("scored_ts").isNotNull())
+            .select(utc_day("scored_ts").alias("day"), is_current.cast("int").alias(SIDE),
+                    F.concat(whole, entries(slices, "string")).alias("_slices"),
+                    F.explode(entries(features, "double")).alias("_f"))
+            .select("day", SIDE, F.col("_f.name").alias("feature_name"), F.col("_f.value").alias(VALUE),
+                    F.explode("_slices").alias("_s"))
+            .select("day", SIDE, "feature_name", F.col("_s.name").alias("slice_column"),
+                    F.col("_s.value").alias("slice_value"), VALUE)
+            .filter(F.col("slice_column").isNull() | F.col("slice_value").isNotNull()))
+    return null_safe_join(rows, checks.select("feature_name", "slice_column").distinct(), ["feature_name", "slice_column"])
+
+
+def check_metrics(log: DataFrame, checks: DataFrame, baseline_end: Column, daily: bool = False) -> DataFrame:
+    """KS and PSI of every checked feature and slice, per current day if ``daily``.
+
+    The log is read once, into counts per value.  Slices of the log whose values
+    are all missing keep a row, with NULL metrics.
+    """
+    split = ["alert_day"] if daily else []
+    keys = ["feature_name", "slice_column", "slice_value"]
+    rows = checked_values(log, checks, baseline_end)
+    if daily:
+        rows = rows.withColumn("alert_day", F.when(F.col(SIDE) == 1, F.col("day")))
+    counts = value_counts(rows, keys + split)
+    metrics = drift_metrics(counts.filter(is_finite(VALUE)), keys, split_cols=split)
+    present = (counts.filter(F.col(SIDE) == 1) if daily else counts).select(*keys, *split).distinct()
+    return null_safe_join(present, metrics, keys + split, "left")
 
 
-def evaluate_checks(metrics: DataFrame, checks: DataFrame, keys: list[str]) -> DataFrame:
+def evaluate_checks(metrics: DataFrame, checks: DataFrame) -> DataFrame:
     """Attach each check's threshold to its metric and flag strict breaches."""
     joined = null_safe_join(metrics, checks, ["feature_name", "slice_column"])
     value = F.when(F.col("metric_name") == "ks", F.col("ks")).when(F.col("metric_name") == "psi", F.col("psi"))
@@ -212,31 +223,13 @@ def evaluate_checks(metrics: DataFrame, checks: DataFrame, keys: list[str]) -> D
 def drift_checks(spark: SparkSession, base_dir: str, baseline_end: str = BASELINE_END) -> DataFrame:
     """Every configured KS/PSI check per slice against the baseline period,
     flagged where it breaches its threshold."""
-    log = _log(spark, base_dir)
-    checks, pairs = read_drift_checks(spark, base_dir)
-    end = as_utc_timestamp_literal(baseline_end)
-    samples = _check_samples(log, pairs, end)
-    metrics = drift_metrics(samples, ["feature_name", "slice_column", "slice_value"])
-    # Slices present in the log whose values are all missing still get a row.
-    slices = _slice_keys(log, pairs)
-    metrics = null_safe_join(slices, metrics, ["feature_name", "slice_column", "slice_value"], "left")
-    out = evaluate_checks(metrics, checks, [])
-    return out.select("feature_name", "metric_name", "slice_column", "slice_value",
-                      F.coalesce("n_baseline", F.lit(0)).cast("long").alias("n_baseline"),
-                      F.coalesce("n_current", F.lit(0)).cast("long").alias("n_current"),
-                      "metric_value", "threshold", "is_alert")
-
-
-def _slice_keys(log: DataFrame, pairs: list, extra: dict[str, Column] | None = None) -> DataFrame:
-    items = [F.struct(F.lit(f).alias("feature_name"),
-                      (F.lit(s) if s else F.lit(None)).cast("string").alias("slice_column"),
-                      (F.col(s).cast("string") if s else F.lit(None).cast("string")).alias("slice_value"))
-             for f, s in pairs]
-    extra = extra or {}
-    rows = (log.select(*[c.alias(name) for name, c in extra.items()], F.explode(F.array(*items)).alias("_k"))
-            .select("_k.*", *extra))
-    return (rows.filter(F.col("slice_column").isNull() | F.col("slice_value").isNotNull())
-            .distinct())
+    checks = read_drift_checks(spark, base_dir)
+    metrics = check_metrics(_log(spark, base_dir), checks, as_utc_timestamp_literal(baseline_end))
+    return evaluate_checks(metrics, checks).select(
+        "feature_name", "metric_name", "slice_column", "slice_value",
+        F.coalesce("n_baseline", F.lit(0)).cast("long").alias("n_baseline"),
+        F.coalesce("n_current", F.lit(0)).cast("long").alias("n_current"),
+        "metric_value", "threshold", "is_alert")
 
 
 def monitor_inference_log(spark: SparkSession, base_dir: str, baseline_end: str = BASELINE_END) -> DataFrame:
@@ -254,19 +247,11 @@ def monitor_inference_log(spark: SparkSession, base_dir: str, baseline_end: str
 def alerts_daily(spark: SparkSession, base_dir: str, baseline_end: str = BASELINE_END) -> DataFrame:
     """Each configured check evaluated on each day's traffic from the end of
     the baseline period, against the whole baseline."""
-    log = _log(spark, base_dir)
-    checks, pairs = read_drift_checks(spark, base_dir)
-    end = as_utc_timestamp_literal(baseline_end)
-    samples = _check_samples(log, pairs, end, extra={"alert_day": utc_day("scored_ts")})
-    samples = samples.withColumn("alert_day", F.when(F.col(SIDE) == 1, F.col("alert_day")))
-    keys = ["feature_name", "slice_column", "slice_value"]
-    metrics = drift_metrics(samples, keys, split_cols=["alert_day"])
-    # A slice's day whose values are all missing still gets a row.
-    days = _slice_keys(log.filter(F.col("scored_ts") >= end), pairs, {"alert_day": utc_day("scored_ts")})
-    metrics = null_safe_join(days, metrics, [*keys, "alert_day"], "left")
-    out = evaluate_checks(metrics, checks, [])
-    return out.select("alert_day", "feature_name", "metric_name", "slice_column", "slice_value",
-                      "metric_value", "threshold", "is_alert")
+    checks = read_drift_checks(spark, base_dir)
+    metrics = check_metrics(_log(spark, base_dir), checks, as_utc_timestamp_literal(baseline_end), daily=True)
+    return evaluate_checks(metrics, checks).select(
+        "alert_day", "feature_name", "metric_name", "slice_column", "slice_value",
+        "metric_value", "threshold", "is_alert")
 
 
 def score_drift_daily(spark: SparkSession, base_dir: str, baseline_end: str = BASELINE_END) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in the library relies on.  UTC makes calendar days and
 # printed times independent of the host; adaptive execution re-plans joins and
@@ -58,6 +58,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write a result that several steps read to a folder of its own and read it
+    back, so that its input is scanned once and a lost executor costs little."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def dataset_dir(spark: SparkSession, base_dir: str) -> str:
     """Folder for the tables a job derives from one source folder, so that
     derived tables of different sources never mix."""
