@@ -97,8 +97,8 @@ def feature_history_per_event(events: DataFrame, key: str = "customer_id", ts: s
 
 
 def daily_activity(events: DataFrame, key: str = "customer_id", ts: str = "event_ts",
-                   amount: str = "amount") -> DataFrame:
-    """Per key and UTC day: rows, sum and number of finite amounts.
+                   amount: str = "amount", is_new: Column | None = None) -> DataFrame:
+    """Per key and UTC day: rows, new rows, sum and number of finite amounts.
 
     This is the compact pre-aggregate behind the daily feature versions; it
     has at most one row per key and active day.
@@ -106,6 +106,7 @@ def daily_activity(events: DataFrame, key: str = "customer_id", ts: str = "event
     return (events.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
             .groupBy(key, utc_day(ts).alias("day"))
             .agg(F.count(F.lit(1)).alias("_n_rows"),
+                 F.count_if(F.lit(False) if is_new is None else is_new).alias("_n_new"),
                  F.sum(_finite_or_null(amount)).alias("_sum"),
                  F.count(_finite_or_null(amount)).alias("_n_amt")))
 
@@ -113,28 +114,34 @@ def daily_activity(events: DataFrame, key: str = "customer_id", ts: str = "event
 def feature_history_daily(events: DataFrame, key: str = "customer_id", ts: str = "event_ts",
                           amount: str = "amount", lookback="30 days",
                           count_col: str = "event_count_30d", mean_col: str = "avg_amount_30d",
-                          keep_day: bool = False) -> DataFrame:
+                          keep_day: bool = False, is_new: Column | None = None) -> DataFrame:
     """Daily feature versions: for every key and UTC day with events, one
     version stamped at the midnight ending that day, covering
     ``[stamp - lookback, stamp)``.
 
     Runs on the per-day pre-aggregate, so each key's window holds at most one
     row per day of history whatever the key's event volume.
+
+    With ``is_new``, a condition that tells new events, only the versions that
+    cover one return, and their column ``is_new`` tells days without older events.
     """
     look_us = parse_duration_us(lookback)
     if look_us % MICROS_PER_DAY:
         raise ValueError("daily versions need a lookback of whole days")
     look_days = look_us // MICROS_PER_DAY
-    daily = daily_activity(events, key, ts, amount)
+    daily = daily_activity(events, key, ts, amount, is_new)
     w = Window.partitionBy(key).orderBy(F.unix_date("day")).rangeBetween(-(look_days - 1), 0)
     out = (daily
            .withColumn(count_col, F.sum("_n_rows").over(w))
            .withColumn("_s", F.sum("_sum").over(w))
-           .withColumn("_m", F.sum("_n_amt").over(w))
+           .withColumn("_m", F.sum("_n_amt").over(w)))
+    if is_new is not None:
+        out = out.withColumn("_covers_new", F.sum("_n_new").over(w) > 0).filter("_covers_new")
+    return (out
            .select(key, day_end("day").alias("feature_ts"), count_col,
                    F.when(F.col("_m") > 0, F.col("_s") / F.col("_m")).alias(mean_col),
-                   *(["day"] if keep_day else [])))
-    return out
+                   *(["day"] if keep_day else []),
+                   *([(F.col("_n_new") == F.col("_n_rows")).alias("is_new")] if is_new is not None else [])))
 
 
 def sliding_window_counts(events: DataFrame, key: str = "customer_id", ts: str = "event_ts",

@@ -7,15 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mlcycle.functions.columns import as_utc_timestamp_literal, utc_day
+from mlcycle.functions.columns import MICROS_PER_DAY, as_utc_timestamp_literal, parse_duration_us, utc_day
 from mlcycle.operators.asof import asof_join, latest_row_per_key, serving_snapshot
 from mlcycle.operators.features import (
     customer_features, daily_activity, feature_history_daily, feature_history_per_event,
     sliding_window_counts,
 )
 from mlcycle.plans.events import training_rows
-from mlcycle.session import dataset_dir
-from mlcycle.sources.bronze import write_table
+from mlcycle.session import dataset_dir, saved
+from mlcycle.sources.bronze import path_exists, write_table
 from mlcycle.sources.tables import read_table
 
 FEATURES = ["event_count_30d", "avg_amount_30d"]
@@ -104,6 +104,36 @@ GROUP BY s.customer_id, s.feature_ts
 """
 
 
+def merge_versions(spark: SparkSession, versions: DataFrame, path: str) -> None:
+    """Merge daily feature versions into a table partitioned by day: replace those it
+    has, add the others.  Only the partitions of the given versions' days are rewritten."""
+    rows = versions.select("customer_id", "feature_ts", *FEATURES).withColumn("feature_day", utc_day("feature_ts"))
+    if path_exists(spark, path):
+        stored = spark.read.parquet(path).join(rows.select("feature_day").distinct(), "feature_day", "left_semi")
+        rows = saved(rows.unionByName(stored.join(rows, ["customer_id", "feature_ts"], "left_anti")), "merged-versions")
+    (rows.hint("rebalance", "feature_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("feature_day").parquet(path))
+
+
+def feature_version_refresh(spark: SparkSession, base_dir: str, since: str = "2025-03-25T00:00:00") -> DataFrame:
+    """Recompute the daily feature versions that cover an event loaded from ``since``
+    on, and merge them into the feature table.  Returns those versions.
+
+    Only events from the oldest version's window on are read.  A first run builds
+    the table from the events loaded before.
+    """
+    path = os.path.join(dataset_dir(spark, base_dir), "daily_features")
+    bronze, is_new = _bronze(spark, base_dir), F.col("ingest_ts") >= as_utc_timestamp_literal(since)
+    if not path_exists(spark, path):
+        merge_versions(spark, feature_history_daily(bronze.filter(~is_new), lookback=LOOKBACK), path)
+    first_new_day = F.floor(F.unix_micros(F.min("event_ts")) / MICROS_PER_DAY) * MICROS_PER_DAY
+    oldest = bronze.filter(is_new).select(F.timestamp_micros(first_new_day - parse_duration_us(LOOKBACK))).scalar()
+    versions = saved(feature_history_daily(bronze.filter(F.col("event_ts") >= oldest), lookback=LOOKBACK, is_new=is_new),
+                     "refreshed-versions")
+    merge_versions(spark, versions, path)
+    return versions
+
+
 def _labels(spark, base_dir):
     return training_rows(_bronze(spark, base_dir))
 
@@ -196,10 +226,8 @@ def training_set(events: DataFrame, lookback: str = LOOKBACK, keep: tuple[str, .
 
 def pit_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the point-in-time training set from bronze and write it as the
-    model-input table."""
-    path = os.path.join(dataset_dir(spark, base_dir), "model_input")
-    write_table(training_set(_bronze(spark, base_dir)), path, "overwrite")
-    return spark.read.parquet(path)
+    model-input table, in a new folder per run: readers of an earlier one keep theirs."""
+    return saved(training_set(_bronze(spark, base_dir)), "model-input")
 
 
 PIT_TRAINING_SET_SQL = """

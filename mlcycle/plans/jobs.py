@@ -7,44 +7,55 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mlcycle.models.gbt import model_input
+from mlcycle.operators.features import customer_features
 from mlcycle.plans import features, ingest, monitor, rollout, training
+from mlcycle.session import saved
+from mlcycle.sources.tables import read_table
 
 
-def retraining_decision_job(spark: SparkSession, base_dir: str, canary_pct: int = 10) -> DataFrame:
+def retraining_decision_job(spark: SparkSession, base_dir: str, canary_pct: int = 10, just_trained: bool = False) -> DataFrame:
     """Monitor the log, decide per model version whether to retrain, retrain
-    when any version asks for it, pick the best rule candidate and propose it
-    as the canary of a new traffic configuration.
+    when any version asks for it, and promote the best rule candidate through a
+    canary next to the current model.  A model that was ``just_trained`` on the
+    newest events needs no second fit.
 
     Returns one row per model version: the decision inputs, whether a
-    retrain ran, and the promoted candidate with its canary share.
+    retrain ran, and the traffic configuration that was added.
     """
     monitor.monitor_inference_log(spark, base_dir)
-    decisions = monitor.retrain_decision(spark, base_dir)
-    must_retrain = decisions.filter("retrain").limit(1).count() > 0
-    if must_retrain:
+    decisions = saved(monitor.retrain_decision(spark, base_dir), "retrain-decisions")
+    must_retrain = not decisions.filter("retrain").isEmpty()
+    if must_retrain and not just_trained:
         training.train_tuned_classifier(spark, base_dir)
-    winner = rollout.best_candidate(spark, base_dir).select(
-        F.col("model_uri").alias("promoted_model"), F.col("auc").alias("promoted_auc"))
-    return (decisions.withColumn("retrained", F.lit(must_retrain))
-            .withColumn("promoted_model", winner.select("promoted_model").scalar())
-            .withColumn("promoted_auc", winner.select("promoted_auc").scalar())
-            .withColumn("canary_pct", F.lit(canary_pct)))
+    routes = {r.served_model_name: r for r in rollout.canary_promotion(spark, base_dir, challenger_pct=canary_pct).collect()}
+    canary = routes.get("canary")
+    return decisions.select("*", F.lit(must_retrain).alias("retrained"),
+                            F.lit(routes["stable"].model_uri).alias("stable_model"),
+                            F.lit(canary and canary.model_uri).cast("string").alias("canary_model"),
+                            F.lit(canary.traffic_percentage if canary else 0).alias("canary_pct"))
 
 
 def lifecycle_daily_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run ingest, features, train, monitor and retrain in order and report
-    each task's output rows and duration."""
-    tasks = [
-        ("ingest", lambda: ingest.ingest_landed_csv(spark, base_dir)),
-        ("features", lambda: features.pit_training_set(spark, base_dir)),
-        ("customer_features", lambda: features.batch_customer_features(spark, base_dir)),
-        ("train", lambda: training.train_tuned_classifier(spark, base_dir)),
-        ("monitor", lambda: monitor.monitor_inference_log(spark, base_dir)),
-        ("retrain", lambda: monitor.retrain_decision(spark, base_dir)),
-    ]
+    """Run ingest, features, training, monitoring and the retraining decision in
+    order, each on what the one before left, and report rows and seconds.
+
+    Newly landed files are loaded once; features and training read the bronze
+    events together with everything loaded so far.
+    """
     report = []
-    for order, (name, run) in enumerate(tasks, start=1):
+
+    def task(name: str, run) -> DataFrame:
         start = time.time()
-        rows = run().count()
-        report.append((order, name, rows, round(time.time() - start, 3)))
+        out = run()
+        report.append((len(report) + 1, name, out.count(), round(time.time() - start, 3)))
+        return out
+
+    task("ingest", lambda: ingest.catalog_ingest_job(spark, base_dir))
+    events = read_table(spark, base_dir, "bronze_events").unionByName(
+        spark.table(f"`{ingest.catalog_database(spark, base_dir)}`.bronze"), allowMissingColumns=True).drop("load_no")
+    rows = task("features", lambda: saved(features.training_set(events), "model-input"))
+    task("customer_features", lambda: saved(customer_features(events), "customer-features"))
+    task("train", lambda: training.tune_and_save(spark, base_dir, model_input(rows)))
+    task("monitor_and_retrain", lambda: retraining_decision_job(spark, base_dir, just_trained=True))
     return spark.createDataFrame(report, "task_order int, task string, output_rows long, seconds double")

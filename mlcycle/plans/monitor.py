@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mlcycle.functions.columns import as_utc_timestamp_literal, is_finite, utc_day
+from mlcycle.operators.asof import asof_join
 from mlcycle.operators.auc import binned_auc, exact_auc
 from mlcycle.operators.drift import SIDE, VALUE, drift_metrics, psi, value_counts
 from mlcycle.operators.ranking import null_safe_join
@@ -287,6 +288,38 @@ def feature_drift_vs_training(spark: SparkSession, base_dir: str, baseline_end:
     return out.select("feature_name", "n_baseline", "n_current", "ks", "psi")
 
 
+def serving_skew(log: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per served feature and day: how many requests had an offline version at
+    scoring time, and how far the served value lay from it.
+
+    A version published several times keeps each distinct value; the closest counts.
+    """
+    names = ("event_count_30d", "avg_amount_30d")
+    offline = (versions.filter(F.col("customer_id").isNotNull() & F.col("feature_ts").isNotNull())
+               .groupBy("customer_id", "feature_ts")
+               .agg(*[F.collect_set(F.when(is_finite(F.col(n).cast("double")), F.col(n).cast("double"))).alias(f"offline_{n}")
+                      for n in names]))
+    rows = asof_join(log.select("customer_id", "scored_ts", *names), offline, key="customer_id", left_ts="scored_ts",
+                     right_ts="feature_ts", values=[f"offline_{n}" for n in names], version_ts_as="version_ts")
+
+    def gap(name: str) -> Column:
+        served = F.col(name).cast("double")
+        return F.when(is_finite(served), F.array_min(F.transform(f"offline_{name}", lambda v: F.abs(served - v))))
+
+    gaps = F.array(*[F.struct(F.lit(n).alias("feature_name"), gap(n).alias("gap")) for n in names])
+    return (rows.select(utc_day("scored_ts").alias("score_day"), "version_ts", F.explode(gaps).alias("_g"))
+            .groupBy(F.col("_g.feature_name").alias("feature_name"), "score_day")
+            .agg(F.count("*").alias("n_requests"), F.count_if(F.col("version_ts").isNull()).alias("n_no_version"),
+                 F.count("_g.gap").alias("n_compared"), F.count_if(F.col("_g.gap") == 0).alias("n_equal"),
+                 F.avg("_g.gap").alias("mean_gap")))
+
+
+def training_serving_skew(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compare the features served online with the versions published by then, to
+    find stale or diverging serving."""
+    return serving_skew(_log(spark, base_dir), read_table(spark, base_dir, "feature_snapshots"))
+
+
 def labelled_scores(log: DataFrame) -> DataFrame:
     return log.filter(F.col("label").isNotNull() & is_finite("score"))
 

@@ -14,7 +14,7 @@ from mlcycle.operators.auc import exact_auc
 from mlcycle.operators.encoding import encode, frequency_index
 from mlcycle.operators.routing import route_by_bucket
 from mlcycle.plans.features import pit_training_set
-from mlcycle.session import dataset_dir
+from mlcycle.session import dataset_dir, saved
 from mlcycle.sources.bronze import append_to_table, path_exists, write_table
 from mlcycle.sources.tables import read_table
 
@@ -36,10 +36,14 @@ def tuned_model_path(spark: SparkSession, base_dir: str) -> str:
 
 
 def train_tuned_classifier(spark: SparkSession, base_dir: str, seed: int = gbt.SEED) -> DataFrame:
+    """Tune the classifier on the point-in-time training set of bronze."""
+    return tune_and_save(spark, base_dir, model_rows(spark, base_dir), seed)
+
+
+def tune_and_save(spark: SparkSession, base_dir: str, rows: DataFrame, seed: int = gbt.SEED) -> DataFrame:
     """Grid-search the boosted trees with 3-fold cross-validation, refit the
     best setting on all rows, save the refit pipeline and record one row per
     setting with its mean cross-validated AUC and the refit model's AUC."""
-    rows = model_rows(spark, base_dir)
     cv_model, grid, est = gbt.tune(rows, seed)
     best = cv_model.bestModel
     best.write().overwrite().save(tuned_model_path(spark, base_dir))
@@ -83,8 +87,8 @@ def score_and_log_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     model = load_tuned_model(spark, base_dir)
     rows = model_rows(spark, base_dir)
     profiles = read_table(spark, base_dir, "customer_profiles").select("customer_id", "country")
-    scored = gbt.score(model, rows.join(profiles, "customer_id", "left"),
-                       ["customer_id", "event_ts", "region", "country"])
+    scored = saved(gbt.score(model, rows.join(profiles, "customer_id", "left"),
+                             ["customer_id", "event_ts", "region", "country"]), "scored-batch")
     append_to_table(spark, scored, os.path.join(dataset_dir(spark, base_dir), "inference_log_scored"))
     return scored
 
