@@ -10,7 +10,9 @@ Each micro-batch (``foreachBatch``) stores the newest event time per load
 instant and its partial window counts under ``state_dir``, keyed by batch id
 so a retried batch overwrites its own output; windows whose end has passed
 the watermark are then summed from the partials and appended to ``target``.
-A window is written once: its end falls in exactly one watermark step.
+A window is written once: its end falls in exactly one watermark step.  The
+partials are partitioned by the day of the window's end, so a micro-batch reads
+only the days its watermark step touches, however long the job has run.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mlcycle.functions.columns import parse_duration_us
+from mlcycle.functions.columns import MICROS_PER_DAY, parse_duration_us
 
 
 def start_ordered_window_features(stream: DataFrame, target: str, state_dir: str, checkpoint: str, *,
@@ -30,6 +32,7 @@ def start_ordered_window_features(stream: DataFrame, target: str, state_dir: str
                                   slide: str = "5 minutes", delay: str = "30 minutes",
                                   trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
     delay_us = parse_duration_us(delay)
+    partials = f"`{key}` {stream.schema[key].dataType.simpleString()}, _end long, _n long, _s double, batch long, _day long"
     marks_dir, parts_dir = os.path.join(state_dir, "marks"), os.path.join(state_dir, "partials")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -52,13 +55,14 @@ def start_ordered_window_features(stream: DataFrame, target: str, state_dir: str
                    .withColumn("_end", F.unix_micros("_w.end"))
                    .filter(F.col("_wm").isNull() | (F.col("_end") > F.col("_wm"))))
         (windows.groupBy(key, "_end").agg(F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_s"))
-         .write.mode("overwrite").parquet(os.path.join(parts_dir, f"batch={batch_id}")))
+         .withColumn("_day", F.floor(F.col("_end") / MICROS_PER_DAY))
+         .write.mode("overwrite").partitionBy("_day").parquet(os.path.join(parts_dir, f"batch={batch_id}")))
         if new_wm is None:
             return
-        parts = spark.read.parquet(parts_dir).filter(F.col("batch") <= batch_id)
-        due = F.col("_end") <= F.lit(new_wm)
+        parts = spark.read.schema(partials).parquet(parts_dir).filter(F.col("batch") <= batch_id)
+        due = (F.col("_end") <= new_wm) & (F.col("_day") <= new_wm // MICROS_PER_DAY)
         if old_wm is not None:
-            due = due & (F.col("_end") > F.lit(old_wm))
+            due = due & (F.col("_end") > old_wm) & (F.col("_day") >= old_wm // MICROS_PER_DAY)
         (parts.filter(due).groupBy(key, "_end")
          .agg(F.sum("_n").alias("events_15m"), F.sum("_s").alias("sum_amount_15m"))
          .select(key, F.timestamp_micros("_end").alias("feature_ts"), "events_15m", "sum_amount_15m")
