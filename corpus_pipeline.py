@@ -55,8 +55,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise what is left and place it in sequences of 1024 tokens."""
-    return packing.pack(docs)
+    """Tokenise what is left and place it in sequences of 1024 tokens; each piece brings its token ids."""
+    return packing.pack(docs, keep_ids=True)
 
 
 STAGES = [

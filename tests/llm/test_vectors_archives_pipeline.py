@@ -75,3 +75,4 @@ def test_every_stage_keeps_the_columns_and_takes_effect(spark):
     assert docs.where("n_chars != length(text)").count() == 0
     packed = corpus_pipeline.STAGES[4][1](spark, docs, "")
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+    assert all(r.ids and len(r.ids) == r.length for r in packed.collect())
