@@ -109,6 +109,14 @@ def test_lines_keep_one_of_each_group(spark):
         (1, 0): True, (1, 1): True, (2, 0): False, (2, 1): False, (3, 0): True, (3, 1): False}
 
 
+def test_lines_are_compared_over_their_whole_length(spark):
+    rows = ["https://example.org/apples-and-pears", "https://example.org/quarterly-report",
+            "今天天气很好我们一起去公园散步吧", "今天天气很好他想留在家里看书写字",
+            "identifier_of_the_first_customer_table", "identifier_of_some_other_thing"]
+    found = line_dedup.near_duplicate_lines(spark.createDataFrame([*enumerate(rows)], "doc_id long, text string"))
+    assert found.where("kept").count() == len(rows)
+
+
 def test_pieces_rebuild_every_text(docs, texts):
     import os
     from tokenizers import Tokenizer
