@@ -117,6 +117,20 @@ def test_lines_are_compared_over_their_whole_length(spark):
     assert found.where("kept").count() == len(rows)
 
 
+def test_similar_lines_meet_in_crowded_bands(spark, monkeypatch):
+    """Many lines share a long notice; only those with the same ending are similar."""
+    monkeypatch.setattr(line_dedup, "BLOCK", 16)
+    draw = random.Random(4)
+    notice = " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(43))
+    rows = []
+    for k in range(150):
+        ending = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=70))
+        rows += [(2 * k, notice + ending), (2 * k + 1, notice + ending + " v2")]
+    found = line_dedup.near_duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len({r.component for r in found}) == 150
+    assert {r.doc_id for r in found if r.kept} == {2 * k for k in range(150)}
+
+
 def test_pieces_rebuild_every_text(docs, texts):
     import os
     from tokenizers import Tokenizer
