@@ -189,6 +189,15 @@ def test_word_scores(docs, texts):
         assert -1e9 < r.score < 0
 
 
+def test_scores_do_not_depend_on_the_order_of_rows(spark):
+    from pyspark.sql import functions as F
+    draw = random.Random(6)
+    rows = [(k, " ".join(draw.choices("abcdefg", [9, 5, 3, 2, 2, 1, 1], k=draw.randint(1, 30)))) for k in range(200)]
+    both = [{r.doc_id: r.score for r in suffix_tree_lm.score_texts(
+        spark.createDataFrame(some, "doc_id long, text string").coalesce(1), F.lit(True)).collect()} for some in (rows, rows[::-1])]
+    assert both[0] == pytest.approx(both[1])
+
+
 def test_suffix_tree_beats_single_words_where_context_tells(spark):
     from pyspark.sql import functions as F
     draw = random.Random(1)
