@@ -32,17 +32,17 @@ def encoder(folder: str):
 
     The same vocabulary comes as a rank file, which encodes four times as fast
     with identical ids; the full tokenizer takes the texts that cannot be
-    split there."""
+    split there or that hold one of its special tokens."""
     import tiktoken
     from tokenizers import Tokenizer
     full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    full.encode_special_tokens = True
+    special = [token.content for token in full.get_added_tokens_decoder().values()]
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> np.ndarray:
-        if LONG_BLANKS.search(text):
+        if any(token in text for token in special) or LONG_BLANKS.search(text):
             return np.array(full.encode(text, add_special_tokens=False).ids, "<u4")
         return np.array(fast.encode_ordinary(text), "<u4")
     return encode

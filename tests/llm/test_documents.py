@@ -27,7 +27,7 @@ def texts():
         near[len(near) // 2] = "changed"
         found += [" ".join(near), found[k].replace(" ", "\n\t", 3), found[k].upper()]
         found[k + 20] += " " + passage
-    return found + [None, "", " \n ", "one", "one", "two words", "!!! ...", "\x00 nul", "x " * 3000, " " * 3000 + "y"]
+    return found + [None, "", " \n ", "one", "one", "two words", "!!! ...", "\x00 nul", "x " * 3000, " " * 3000 + "y", "end<|endoftext|> of text"]
 
 
 @pytest.fixture(scope="module")
@@ -135,7 +135,6 @@ def test_pieces_rebuild_every_text(docs, texts):
     import os
     from tokenizers import Tokenizer
     full = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    full.encode_special_tokens = True
     found, places, total = defaultdict(list), defaultdict(list), 0
     for r in packing.pack(docs, capacity=64, keep_ids=True).collect():
         found[r.doc_id].append((r.piece, r.start, list(r.ids)))
