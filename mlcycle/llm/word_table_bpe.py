@@ -20,8 +20,6 @@ from mlcycle.sources.tables import read_table
 BLANKS = r"[\x20\x09-\x0D]+"
 #: The words that every task holds take at most so many bytes together, counting 32 for each one's ids.
 HELD_BYTES = 12_000_000
-#: Stands in a text's ids for a word whose ids come from the join.
-GAP = 0xFFFF_FFFF
 
 
 @lru_cache(maxsize=1)
@@ -41,127 +39,76 @@ def _pieces(file: str) -> pa.Array:
     return pa.array([found.id_to_token(k) for k in range(found.get_vocab_size())], pa.string())
 
 
-def _encode_words(file: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "word"):
-            found = _tokenizer(file).encode_batch_fast(batch.column("word").to_pylist(), add_special_tokens=False)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), batch.column("n"), pa.array([e.ids for e in found], pa.list_(pa.int32()))],
-                names=["word", "n", "ids"])
-    return run
+def _encode_words(file: str, words: list[str]) -> list[list[int]]:
+    return [found.ids for found in _tokenizer(file).encode_batch_fast(words, add_special_tokens=False)]
 
 
-def _held_words(table: DataFrame) -> tuple[dict[bytes, int], np.ndarray, np.ndarray]:
-    """The most frequent words that fit into ``HELD_BYTES``: their places, where their ids begin, and the ids.
+def _word_table(rows: DataFrame, file: str) -> tuple[dict[bytes, int], np.ndarray, np.ndarray]:
+    """Encode the most frequent words that fit into ``HELD_BYTES``: their places, their numbers of ids, and all ids.
 
     Counts form levels a quarter of a doubling wide, taken whole from the top,
     so only the levels' sizes and the words taken reach the driver."""
-    level = F.floor(F.log2("n") * 4)
-    sizes = table.groupBy(level.alias("level")).agg(F.sum(F.octet_length("word") + 32).alias("bytes")).collect()
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "word"):
+            ids = pa.array(_encode_words(file, batch.column("word").to_pylist()), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("word"), ids], names=["word", "ids"])
+
+    words = (rows.select(F.explode(F.split("text", BLANKS)).alias("word")).where("word != ''")
+             .groupBy("word").agg(F.count("*").alias("n")))
+    counts = stored(words.where("n > 1"), "word-counts").withColumn("level", F.floor(F.log2("n") * 4))
+    sizes = counts.groupBy("level").agg(F.sum(F.octet_length("word") + 32).alias("bytes")).collect()
     taken, lowest = 0, None
-    for at, size in sorted(sizes, reverse=True):
+    for level, size in sorted(sizes, reverse=True):
         taken += size
         if taken > HELD_BYTES:
             break
-        lowest = at
-    held = table.where(level >= lowest if lowest is not None else F.lit(False)).select("word", "ids").toArrow().combine_chunks()
-    words, ids = (held.column(k).combine_chunks() if held.num_rows else pa.array([], t)
-                  for k, t in ((0, pa.string()), (1, pa.list_(pa.int32()))))
-    begins = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))]).astype(np.int64)
-    return {w.encode(): k for k, w in enumerate(words.to_pylist())}, begins, ids.flatten().to_numpy().astype(np.uint32)
-
-
-def _look_up(words: list[bytes], places: dict[bytes, int]) -> np.ndarray:
-    return np.fromiter((places.get(w, -1) for w in words), np.int64, len(words))
+        lowest = level
+    held = counts.where(F.col("level") >= lowest if lowest is not None else F.lit(False)).select("word").mapInArrow(
+        encoded, "word string, ids array<int>").toArrow()
+    ids = pa.chunked_array(held["ids"].chunks, pa.list_(pa.int32()))
+    return ({word.encode(): k for k, word in enumerate(held["word"].to_pylist())},
+            pc.list_value_length(ids).to_numpy().astype(np.int64), pc.list_flatten(ids).to_numpy())
 
 
-def _other_words(held):
-    """A row for each word that tasks do not hold: its text's key, its number among those of the text, and the word."""
+def _encode_texts(file: str, table):
+    """Put every word's ids at its place.  Words that are not in the table are encoded once for some megabytes of text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = held.value[0]
-        for batch in portions(batches, "text"):
-            keys, numbers, found = [], [], []
-            for key, text in zip(batch.column("key").to_pylist(), texts(batch, "text")):
-                others = [w for w in text.split() if w not in places]
-                keys += [key] * len(others)
-                numbers += range(len(others))
-                found += others
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(numbers, pa.int32()),
-                                              pa.array(found, pa.binary()).cast(pa.string())], names=["key", "gap", "word"])
-    return run
-
-
-def _known_ids(held, width: str):
-    """Each text's ids as bytes, with a gap for every word that tasks do not hold."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, begins, ids = held.value
-        ids = np.append(ids, GAP).astype(width)  # the last place, -1, is the gap's
-        sizes, starts = np.append(np.diff(begins), 1), np.append(begins[:-1], len(ids) - 1)
-        for batch in portions(batches, "text"):
-            words = [text.split() for text in texts(batch, "text")]
-            at = _look_up([w for own in words for w in own], places)
-            spans = sizes[at]
-            ends = np.concatenate([[0], np.cumsum(spans)])
-            line = ids[np.arange(ends[-1]) + np.repeat(starts[at] - ends[:-1], spans)].tobytes()
-            cuts = ends[np.concatenate([[0], np.cumsum([len(own) for own in words])]).astype(np.int64)] * ids.itemsize
+        places, held_sizes, held_ids = table.value
+        for batch in portions(batches, "text", 1 << 22):
+            texts_words = [text.split() for text in texts(batch, "text")]
+            words = [word for own in texts_words for word in own]
+            at = np.fromiter((places.get(word, -1) for word in words), np.int64, len(words))
+            missing = np.flatnonzero(at < 0)
+            others = {word: len(places) + k for k, word in enumerate(dict.fromkeys(words[k] for k in missing))}
+            at[missing] = [others[words[k]] for k in missing]
+            found = _encode_words(file, [word.decode() for word in others])
+            sizes = np.append(held_sizes, np.array([len(ids) for ids in found], np.int64))
+            ids = np.append(held_ids, np.fromiter((k for own in found for k in own), np.int32))
+            starts = np.cumsum(sizes) - sizes
+            ends = np.append(0, np.cumsum(sizes[at]))
+            line = ids[np.arange(ends[-1]) + np.repeat(starts[at] - ends[:-1], sizes[at])]
+            cuts = ends[np.append(0, np.cumsum([len(own) for own in texts_words], dtype=np.int64))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("key"),
-                 pa.array([line[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())], pa.binary())],
-                names=["doc_id", "key", "known"])
-    return run
-
-
-def _filled(width: str, rows: int = 500):
-    """Put the joined words' ids into the gaps, a few hundred texts at a time."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, rows):
-                batch, out = whole.slice(start, rows), []
-                for known, others in zip(batch.column("known"), batch.column("others")):
-                    ids = np.frombuffer(known.as_py(), width).astype(np.int64)
-                    if others.is_valid:
-                        gaps = np.flatnonzero(ids == np.array(GAP).astype(width))
-                        fill, order = others.values.field("ids"), np.argsort(others.values.field("gap").to_numpy())
-                        parts = fill.take(pa.array(order))
-                        sizes = pc.list_value_length(parts).to_numpy()
-                        spans = np.ones(len(ids), np.int64)
-                        spans[gaps] = sizes
-                        ids = np.repeat(ids, spans)
-                        filled = np.zeros(len(spans), bool)
-                        filled[gaps] = True
-                        ids[np.repeat(filled, spans)] = parts.flatten().to_numpy()
-                    out.append(ids.astype(np.int32))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, pa.list_(pa.int32()))],
-                                                 names=["doc_id", "ids"])
+                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(line, pa.int32()))],
+                names=["doc_id", "ids"])
     return run
 
 
 def encode(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Return ``doc_id`` and ``ids``, the text's token ids in a vocabulary whose pieces end at white space.
 
-    Texts are split at white space.  Every distinct word is encoded once, into
-    a stored table.  Its most frequent words, a bounded part, go to all tasks;
-    the ids of the others are joined by word and put back at their places.
+    Texts are split at white space, and their distinct words are counted over
+    the whole corpus.  The most frequent ones, a bounded part, are encoded once
+    into a table that all tasks hold; a task encodes the rare others it meets,
+    each once for some megabytes of text.  No text is moved.
 
     One row comes back for each row given, repeated ids or none included.  Null,
     empty and blank texts have no ids.  Special tokens written out in a text
     are encoded as such.  The file must be readable on every executor.
     """
-    width = "<u2" if _tokenizer(tokenizer_file).get_vocab_size() < GAP & 0xFFFF else "<u4"
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    words = (rows.select(F.explode(F.split("text", BLANKS)).alias("word")).where("word != ''")
-             .groupBy("word").agg(F.count("*").alias("n")))
-    table = stored(words.mapInArrow(_encode_words(tokenizer_file), "word string, n long, ids array<int>"), "word-ids")
-    held = docs.sparkSession.sparkContext.broadcast(_held_words(table))
-
-    # The key names the text's row however often and wherever it is read; equal rows may share it.
-    named = rows.withColumn("key", F.unhex(F.md5(F.concat_ws(" ", F.col("doc_id").cast("string"), "text"))))
-    others = (named.select("key", "text").mapInArrow(_other_words(held), "key binary, gap int, word string")
-              .join(table.select("word", "ids"), "word")
-              .groupBy("key").agg(F.collect_set(F.struct("gap", "ids")).alias("others")))
-    return (named.mapInArrow(_known_ids(held, width), "doc_id long, key binary, known binary")
-            .join(others, "key", "left").select("doc_id", "known", "others")
-            .mapInArrow(_filled(width), "doc_id long, ids array<int>"))
+    table = docs.sparkSession.sparkContext.broadcast(_word_table(rows, tokenizer_file))
+    return rows.mapInArrow(_encode_texts(tokenizer_file, table), "doc_id long, ids array<int>")
 
 
 def decode(ids: Column, tokenizer_file: str) -> Column:
