@@ -1,20 +1,22 @@
-"""Streaming jobs over an incrementally read table.
+"""Streaming jobs from one named table to another.
 
-Every job appends to a Parquet sink under its own checkpoint, so a stop and
-restart neither loses nor repeats output (the file sink commits each
-micro-batch exactly once).  The caller chooses the trigger and gets the
+Every job appends to a named table under a checkpoint of its own, so a stop and
+restart neither loses nor repeats output (Spark commits each micro-batch to the
+table exactly once).  The caller chooses the trigger and gets the
 ``StreamingQuery`` back; by default a job fires every five minutes.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from mlcycle.operators.features import sliding_window_counts
+from mlcycle.session import work_dir
 
 DEFAULT_TRIGGER = "5 minutes"
 WINDOW_SIZE = "15 minutes"
@@ -22,26 +24,24 @@ WINDOW_SLIDE = "5 minutes"
 WATERMARK = "30 minutes"
 
 
-def read_table_stream(spark: SparkSession, path: str, schema: StructType | str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a Parquet table folder as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema)
+def read_table_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a named table as a stream, oldest files first: what it holds, then what is appended."""
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.table(table)
+
+
+def checkpoint_of(spark: SparkSession, target: str) -> str:
+    """The folder below the work folder where the stream into this named table keeps its progress."""
+    return os.path.join(work_dir(spark), "checkpoints", target.replace("`", ""))
 
 
-def _start(df: DataFrame, target: str, checkpoint: str, trigger: str | None,
-           available_now: bool, name: str | None) -> StreamingQuery:
+def _start(df: DataFrame, target: str, trigger: str | None, available_now: bool) -> StreamingQuery:
     writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("path", target).option("checkpointLocation", checkpoint))
-    if name:
-        writer = writer.queryName(name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=trigger or DEFAULT_TRIGGER)
-    return writer.start()
+              .option("checkpointLocation", checkpoint_of(df.sparkSession, target)))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger or DEFAULT_TRIGGER)
+    return writer.toTable(target)
 
 
 def window_features_stream(stream: DataFrame, key: str = "customer_id", ts: str = "event_ts",
@@ -58,25 +58,25 @@ def window_features_stream(stream: DataFrame, key: str = "customer_id", ts: str
     return sliding_window_counts(stream.withWatermark(ts, watermark), key, ts, amount, size, slide)
 
 
-def start_window_features(stream: DataFrame, target: str, checkpoint: str, *, trigger: str | None = None,
+def start_window_features(stream: DataFrame, target: str, *, trigger: str | None = None,
                           available_now: bool = False, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE,
                           watermark: str = WATERMARK) -> StreamingQuery:
-    """Append closed feature windows to ``target`` under ``checkpoint``."""
+    """Append feature windows to the named table ``target`` once they close."""
     feats = window_features_stream(stream, size=size, slide=slide, watermark=watermark)
-    return _start(feats, target, checkpoint, trigger, available_now, None)
+    return _start(feats, target, trigger, available_now)
 
 
-def start_table_copy(stream: DataFrame, target: str, checkpoint: str, *, trigger: str | None = None,
+def start_table_copy(stream: DataFrame, target: str, *, trigger: str | None = None,
                      available_now: bool = False) -> StreamingQuery:
-    """Append every row of the source to ``target`` unchanged."""
-    return _start(stream, target, checkpoint, trigger, available_now, None)
+    """Append every row of the source to the named table ``target`` unchanged."""
+    return _start(stream, target, trigger, available_now)
 
 
-def start_scoring(stream: DataFrame, model: Transformer, columns: list[str], target: str, checkpoint: str, *,
+def start_scoring(stream: DataFrame, model: Transformer, columns: list[str], target: str, *,
                   trigger: str | None = None, available_now: bool = False) -> StreamingQuery:
     """Score each micro-batch with a fitted model (stateless) and append the
     chosen columns; equal to scoring the same rows in batch."""
-    return _start(model.transform(stream).select(*columns), target, checkpoint, trigger, available_now, None)
+    return _start(model.transform(stream).select(*columns), target, trigger, available_now)
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
