@@ -1,9 +1,9 @@
 """Two-sample drift metrics over long-format samples.
 
 A sample table has group columns (feature, slice, day, ...), a side column
-(0 for the baseline, 1 for the current sample) and a double value.  It is first
-reduced to a count per distinct value, written once, and every metric of every
-group is read from those counts; no sample is collected to the driver.
+(0 for the baseline, 1 for the current sample) and a double value.  For KS it is
+first reduced to a count per distinct value, written once; PSI counts bins
+straight from the sample.  No sample is collected to the driver.
 
 * KS: ``max |B(x) - C(x)|`` over every value of either side, with B and C the
   shares of each side at or below x.  Exact, from running counts.
@@ -14,7 +14,7 @@ group is read from those counts; no sample is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mlcycle.functions.columns import is_finite
@@ -129,44 +129,42 @@ def _bin_expr(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     return F.when(hi > lo, F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))).otherwise(F.lit(0)).cast("int")
 
 
+def _bin_sums(side: Column, bin_: Column, n: Column, bins: int) -> list[Column]:
+    """Per side its size and an array of its counts per bin."""
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, n)), F.lit(0)).cast("long")
+    return [c for at, name in ((0, "b"), (1, "c")) for c in (
+        total(side == at).alias(f"n_{name}"), F.array(*[total((side == at) & (bin_ == i)) for i in range(bins)]).alias(f"{name}_counts"))]
+
+
 @_grouped
 def binned_counts(samples: DataFrame, group_cols: list[str], bins: int = 10,
                   split_cols: list[str] | None = None) -> DataFrame:
     """Per group: baseline range ``lo``/``hi``, sample sizes and per-bin count
     arrays ``b_counts``/``c_counts`` over ``bins`` equal-width baseline bins.
-    Groups without a baseline have NULL range and arrays.
+    Groups without a baseline have a NULL range and counts of 0.
 
-    With ``split_cols`` every current split is counted against its group's
-    baseline bins; the baseline is counted once per group, not per split.
+    The samples are read twice, for the ranges and for the counts; no value is
+    shuffled.  With ``split_cols`` every current split is counted against its
+    group's baseline bins; the baseline is counted once per group, not per split.
     """
     split_cols = split_cols or []
-    values = value_counts(samples, group_cols + split_cols)
+    values = samples if N in samples.columns else samples.withColumn(N, F.lit(1))
     bounds = (values.filter(F.col(SIDE) == 0).groupBy(*group_cols)
               .agg(F.min(VALUE).alias("lo"), F.max(VALUE).alias("hi")))
     binned = (null_safe_join(values, bounds, group_cols, "left")
               .withColumn("_bin", F.when(F.col("lo").isNotNull(),
                                          _bin_expr(F.col(VALUE), F.col("lo"), F.col("hi"), bins))))
-
-    def counted(side: int, name: str, keys: list[str]) -> DataFrame:
-        rows = binned.filter(F.col(SIDE) == side)
-        aggs = [F.sum(N).alias(f"n_{name}")]
-        aggs += [_count_where(F.coalesce(F.col("_bin") == i, F.lit(False))).alias(f"_{name}{i}") for i in range(bins)]
-        return rows.groupBy(*keys).agg(*aggs).select(
-            *keys, f"n_{name}", F.array(*[F.col(f"_{name}{i}") for i in range(bins)]).alias(f"{name}_counts"))
-
-    base = counted(0, "b", group_cols)
-    cur = counted(1, "c", group_cols + split_cols)
+    sums = _bin_sums(F.col(SIDE), F.col("_bin"), F.col(N), bins)
+    out = binned.groupBy(*group_cols, *split_cols, *([SIDE] if split_cols else [])).agg(
+        F.first("lo").alias("lo"), F.first("hi").alias("hi"), *sums)
+    if split_cols:  # each split takes the baseline's counts from its group, a few rows
+        group = Window.partitionBy(*group_cols)
+        out = out.select(*group_cols, *split_cols, SIDE, "lo", "hi", "n_c", "c_counts", *[
+            F.max(F.when(F.col(SIDE) == 0, F.col(c))).over(group).alias(c) for c in ("n_b", "b_counts")]).filter(F.col(SIDE) == 1)
     zeros = F.array_repeat(F.lit(0).cast("long"), bins)
-    if split_cols:
-        out = null_safe_join(cur, base, group_cols, "left")
-    else:
-        out = null_safe_join(base, cur, group_cols, "full")
-    out = null_safe_join(out, bounds, group_cols, "left")
-    return out.select(*group_cols, *split_cols, "lo", "hi",
-                      F.coalesce("n_b", F.lit(0)).alias("n_baseline"),
-                      F.coalesce("n_c", F.lit(0)).alias("n_current"),
-                      F.coalesce("b_counts", zeros).alias("b_counts"),
-                      F.coalesce("c_counts", zeros).alias("c_counts"))
+    return out.select(*group_cols, *split_cols, "lo", "hi", F.coalesce("n_b", F.lit(0)).alias("n_baseline"),
+                      F.col("n_c").alias("n_current"), F.coalesce("b_counts", zeros).alias("b_counts"), "c_counts")
 
 
 def psi_from_counts(b_counts: Column, c_counts: Column, nb: Column, nc: Column,
@@ -215,6 +213,63 @@ def drift_metrics(samples: DataFrame, group_cols: list[str], bins: int = 10,
     return null_safe_join(k, p, group_cols + split_cols, "left")
 
 
+def sliced_metrics(rows: DataFrame, features: list[str], slices: list[str], is_current: Column,
+                   bins: int = 10) -> DataFrame:
+    """KS and PSI of several columns, over all rows and within each value of each slice column.
+
+    The rows are counted once, per feature, value and combination of slice
+    values.  Spark partitions these counts by range of value.  Inside a range
+    they are rolled up to every slice, and what the slice has in earlier
+    ranges is added as an offset, so one stored table serves all slices.
+
+    Returns ``feature_name``, ``slice_column`` (NULL for all rows), ``slice_value``,
+    ``n_baseline``, ``n_current``, ``ks`` and ``psi``.  A slice whose values are all
+    missing keeps a row, with sizes 0 and NULL metrics; a NULL is no slice value.
+    """
+    names = [f"_slice{k}" for k in range(len(slices))]
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature_name"), F.col(f).cast("double").alias(VALUE)) for f in features])
+    long = (rows.filter(is_current.isNotNull())
+            .select(is_current.cast("int").alias(SIDE), *[F.col(s).cast("string").alias(n) for s, n in zip(slices, names)],
+                    F.explode(pairs).alias("_f"))
+            .select(SIDE, *names, "_f.feature_name", F.when(is_finite(F.col(f"_f.{VALUE}")), F.col(f"_f.{VALUE}")).alias(VALUE)))
+    known = F.col(VALUE).isNotNull()
+    counts = long.groupBy("feature_name", VALUE, *names).agg(
+        F.count_if(known & (F.col(SIDE) == 0)).alias("nb"), F.count_if(known & (F.col(SIDE) == 1)).alias("nc"))
+    ranged = saved(counts.repartitionByRange("feature_name", VALUE).withColumn("_range", F.spark_partition_id()), "value-ranges")
+    slice_of = F.filter(F.array(
+        F.struct(F.lit(None).cast("string").alias("slice_column"), F.lit(None).cast("string").alias("slice_value")),
+        *[F.struct(F.lit(s).alias("slice_column"), F.col(n).alias("slice_value")) for s, n in zip(slices, names)]),
+        lambda s: s["slice_column"].isNull() | s["slice_value"].isNotNull())
+
+    def by_slice(counts: DataFrame) -> DataFrame:
+        return counts.withColumn("_s", F.explode(slice_of)).select("feature_name", "_range", "_s.*", VALUE, "nb", "nc")
+
+    keys = ["feature_name", "slice_column", "slice_value"]
+    whole = Window.partitionBy(*keys)
+    before = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    in_baseline = F.when(F.col("nb") > 0, F.col(VALUE))
+    stats = (by_slice(ranged).groupBy(*keys, "_range")
+             .agg(F.sum("nb").alias("b"), F.sum("nc").alias("c"), F.min(in_baseline).alias("lo"), F.max(in_baseline).alias("hi"))
+             .select(*keys, "_range", F.coalesce(F.sum("b").over(before), F.lit(0)).alias("before_b"),
+                     F.coalesce(F.sum("c").over(before), F.lit(0)).alias("before_c"),
+                     F.sum("b").over(whole).alias("n_baseline"), F.sum("c").over(whole).alias("n_current"),
+                     F.min("lo").over(whole).alias("lo"), F.max("hi").over(whole).alias("hi")))
+
+    upto = Window.partitionBy("_range", *keys).orderBy(VALUE).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    nb, nc = F.col("n_baseline"), F.col("n_current")
+    gap = F.abs((F.col("before_b") + F.sum("nb").over(upto)) / nb - (F.col("before_c") + F.sum("nc").over(upto)) / nc)
+    keys += ["n_baseline", "n_current", "lo", "hi"]
+    # A left join, as only its right side, the few range totals, can then be sent to all tasks.
+    by_bin = (null_safe_join(by_slice(ranged.repartition("feature_name", "_range")), stats, [*keys[:3], "_range"], "left")
+              .select(*keys, "nb", "nc", F.when((nb > 0) & (nc > 0), gap).alias("gap"),
+                      _bin_expr(F.col(VALUE), F.col("lo"), F.col("hi"), bins).alias("bin"))
+              .groupBy(*keys, "bin").agg(F.max("gap").alias("gap"), F.sum("nb").alias("nb"), F.sum("nc").alias("nc")))
+    totals = [F.array(*[F.sum(F.when(F.col("bin") == i, F.col(n)).otherwise(0)) for i in range(bins)]).alias(f"_{n}") for n in ("nb", "nc")]
+    out = by_bin.groupBy(*keys).agg(F.max("gap").alias("ks"), *totals)
+    return out.select("feature_name", "slice_column", "slice_value", "n_baseline", "n_current", "ks", psi_from_counts(
+        F.col("_nb"), F.col("_nc"), F.col("n_baseline"), F.col("n_current"), F.col("lo"), F.col("hi")).alias("psi"))
+
+
 @_grouped
 def ks_sketch(samples: DataFrame, group_cols: list[str], levels: int = 1000,
               accuracy: int = 100_000) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mlcycle.functions.columns import as_utc_timestamp_literal, is_finite, utc_day
 from mlcycle.operators.asof import asof_join
 from mlcycle.operators.auc import binned_auc, exact_auc
-from mlcycle.operators.drift import SIDE, VALUE, drift_metrics, psi, value_counts
+from mlcycle.operators.drift import SIDE, VALUE, drift_metrics, psi, sliced_metrics, value_counts
 from mlcycle.operators.ranking import null_safe_join
 from mlcycle.session import dataset_dir
 from mlcycle.sources.bronze import write_table
@@ -82,18 +82,6 @@ FROM s GROUP BY slice_column, slice_value
 """
 
 
-def log_samples(log: DataFrame, features: tuple[str, ...], slices: tuple[str, ...], baseline_end: Column) -> DataFrame:
-    """Long-format drift samples from the log: one row per logged request, feature
-    and slice (the whole log and each slice column), with side 0 before
-    ``baseline_end`` and 1 from it on.  Only finite values stay."""
-    values = F.array(*[F.struct(F.lit(f).alias("feature_name"), F.col(f).cast("double").alias(VALUE)) for f in features])
-    return (log.filter(F.col("scored_ts").isNotNull())
-            .select(F.when(F.col("scored_ts") >= baseline_end, 1).otherwise(0).alias(SIDE),
-                    _slice_structs(slices, keep_null=False).alias("_slices"), F.explode(values).alias("_f"))
-            .filter(is_finite(F.col(f"_f.{VALUE}")))
-            .select(SIDE, "_f.*", F.explode("_slices").alias("_s")).select(SIDE, "feature_name", VALUE, "_s.*"))
-
-
 SLICED_DRIFT_SQL = """
 WITH base AS (
   SELECT CASE WHEN scored_ts >= TIMESTAMPTZ '2025-03-01 00:00:00+00' THEN 1 ELSE 0 END AS side, *
@@ -152,10 +140,11 @@ FROM n LEFT JOIN ks ON ks.feature_name = n.feature_name AND ks.slice_column = n.
 def sliced_drift(spark: SparkSession, base_dir: str, baseline_end: str = BASELINE_END) -> DataFrame:
     """KS and PSI of several log columns, overall and per region and country,
     in one job."""
-    log = _log(spark, base_dir)
-    samples = log_samples(log, DRIFT_FEATURES, SLICES, as_utc_timestamp_literal(baseline_end))
-    return drift_metrics(samples, ["feature_name", "slice_column", "slice_value"]).select(
-        "feature_name", "slice_column", "slice_value", "n_baseline", "n_current", "ks", "psi")
+    found = sliced_metrics(_log(spark, base_dir), list(DRIFT_FEATURES), list(SLICES),
+                           F.col("scored_ts") >= as_utc_timestamp_literal(baseline_end))
+    return found.filter(F.col("n_baseline") + F.col("n_current") > 0).select(
+        "feature_name", F.coalesce("slice_column", F.lit("overall")).alias("slice_column"), "slice_value",
+        "n_baseline", "n_current", "ks", "psi")
 
 
 def read_drift_checks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -164,19 +153,23 @@ def read_drift_checks(spark: SparkSession, base_dir: str) -> DataFrame:
         "feature_name", "metric_name", "slice_column", "threshold").distinct()
 
 
-def checked_values(log: DataFrame, checks: DataFrame, baseline_end: Column) -> DataFrame:
-    """The log in long form: a row per logged request, checked feature and slice,
-    with its day and side.  Missing values stay, as their slices count too.
+def checked_columns(log: DataFrame, checks: DataFrame) -> tuple[list[str], list[str]]:
+    """Which of the log's columns the checks name as features and as slices.
 
-    Which of the log's columns the checks name is read as one row of flags, so
-    the scan reads only those; the checks themselves meet the rows in a join.
-    """
+    They are read as one row of flags, so later scans read only those columns
+    however many checks there are."""
     named = [F.bool_or(F.col(k).eqNullSafe(c)).alias(f"{k}.{c}") for k in ("feature_name", "slice_column") for c in log.columns]
     unknown = ~F.col("feature_name").isin(log.columns) | ~F.coalesce(F.col("slice_column").isin(log.columns), F.lit(True))
     flags = checks.agg(*named, F.max(F.when(unknown, F.struct("feature_name", "slice_column"))).alias("unknown")).first()
     if flags["unknown"]:
         raise ValueError(f"a drift check names a column that the log lacks: {tuple(flags['unknown'])}")
-    features, slices = ([c for c in log.columns if flags[f"{k}.{c}"]] for k in ("feature_name", "slice_column"))
+    return tuple([c for c in log.columns if flags[f"{k}.{c}"]] for k in ("feature_name", "slice_column"))
+
+
+def checked_values(log: DataFrame, checks: DataFrame, baseline_end: Column) -> DataFrame:
+    """The log in long form: a row per logged request, checked feature and slice,
+    with its day and side.  Missing values stay, as their slices count too."""
+    features, slices = checked_columns(log, checks)
 
     def entries(names: list[str], kind: str) -> Column:
         pairs = [F.struct(F.lit(c).alias("name"), F.col(c).cast(kind).alias("value")) for c in names]
@@ -196,20 +189,17 @@ def checked_values(log: DataFrame, checks: DataFrame, baseline_end: Column) -> D
     return null_safe_join(rows, checks.select("feature_name", "slice_column").distinct(), ["feature_name", "slice_column"])
 
 
-def check_metrics(log: DataFrame, checks: DataFrame, baseline_end: Column, daily: bool = False) -> DataFrame:
-    """KS and PSI of every checked feature and slice, per current day if ``daily``.
+def daily_check_metrics(log: DataFrame, checks: DataFrame, baseline_end: Column) -> DataFrame:
+    """KS and PSI of every checked feature and slice for each current day.
 
-    The log is read once, into counts per value.  Slices of the log whose values
+    The log is read once, into counts per value.  Slices of a day whose values
     are all missing keep a row, with NULL metrics.
     """
-    split = ["alert_day"] if daily else []
-    keys = ["feature_name", "slice_column", "slice_value"]
-    rows = checked_values(log, checks, baseline_end)
-    if daily:
-        rows = rows.withColumn("alert_day", F.when(F.col(SIDE) == 1, F.col("day")))
+    keys, split = ["feature_name", "slice_column", "slice_value"], ["alert_day"]
+    rows = checked_values(log, checks, baseline_end).withColumn("alert_day", F.when(F.col(SIDE) == 1, F.col("day")))
     counts = value_counts(rows, keys + split)
     metrics = drift_metrics(counts.filter(is_finite(VALUE)), keys, split_cols=split)
-    present = (counts.filter(F.col(SIDE) == 1) if daily else counts).select(*keys, *split).distinct()
+    present = counts.filter(F.col(SIDE) == 1).select(*keys, *split).distinct()
     return null_safe_join(present, metrics, keys + split, "left")
 
 
@@ -225,12 +215,11 @@ def drift_checks(spark: SparkSession, base_dir: str, baseline_end: str = BASELIN
     """Every configured KS/PSI check per slice against the baseline period,
     flagged where it breaches its threshold."""
     checks = read_drift_checks(spark, base_dir)
-    metrics = check_metrics(_log(spark, base_dir), checks, as_utc_timestamp_literal(baseline_end))
+    log = _log(spark, base_dir)
+    features, slices = checked_columns(log, checks)
+    metrics = sliced_metrics(log, features, slices, F.col("scored_ts") >= as_utc_timestamp_literal(baseline_end))
     return evaluate_checks(metrics, checks).select(
-        "feature_name", "metric_name", "slice_column", "slice_value",
-        F.coalesce("n_baseline", F.lit(0)).cast("long").alias("n_baseline"),
-        F.coalesce("n_current", F.lit(0)).cast("long").alias("n_current"),
-        "metric_value", "threshold", "is_alert")
+        "feature_name", "metric_name", "slice_column", "slice_value", "n_baseline", "n_current", "metric_value", "threshold", "is_alert")
 
 
 def monitor_inference_log(spark: SparkSession, base_dir: str, baseline_end: str = BASELINE_END) -> DataFrame:
@@ -249,7 +238,7 @@ def alerts_daily(spark: SparkSession, base_dir: str, baseline_end: str = BASELIN
     """Each configured check evaluated on each day's traffic from the end of
     the baseline period, against the whole baseline."""
     checks = read_drift_checks(spark, base_dir)
-    metrics = check_metrics(_log(spark, base_dir), checks, as_utc_timestamp_literal(baseline_end), daily=True)
+    metrics = daily_check_metrics(_log(spark, base_dir), checks, as_utc_timestamp_literal(baseline_end))
     return evaluate_checks(metrics, checks).select(
         "alert_day", "feature_name", "metric_name", "slice_column", "slice_value",
         "metric_value", "threshold", "is_alert")

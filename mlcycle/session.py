@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in the library relies on.  UTC makes calendar days and
 # printed times independent of the host; adaptive execution re-plans joins and
-# splits skewed shuffle partitions at run time.
+# splits skewed shuffle partitions at run time.  Rows here are narrow and cost
+# much to compute on, so small partitions are joined only below 128 KB.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
