@@ -7,11 +7,8 @@ once on the driver and shipped to the executors with the task, where
 
 from __future__ import annotations
 
-import json
-import os
-
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class JsonThresholdModel:
@@ -22,16 +19,13 @@ class JsonThresholdModel:
         self.threshold = float(threshold)
         self.input_col = input_col
 
-    def save(self, folder: str) -> None:
-        os.makedirs(folder, exist_ok=True)
-        with open(os.path.join(folder, "model.json"), "w", encoding="utf-8") as f:
-            json.dump({"threshold": self.threshold, "input_col": self.input_col}, f)
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder in any store that Spark can open."""
+        spark.createDataFrame([(self.threshold, self.input_col)], "threshold double, input_col string").coalesce(1).write.json(folder)
 
     @classmethod
-    def load(cls, folder: str) -> "JsonThresholdModel":
-        with open(os.path.join(folder, "model.json"), encoding="utf-8") as f:
-            conf = json.load(f)
-        return cls(conf["threshold"], conf["input_col"])
+    def load(cls, spark: SparkSession, folder: str) -> "JsonThresholdModel":
+        return cls(*spark.read.schema("threshold double, input_col string").json(folder).first())
 
     def predict(self, pdf: pd.DataFrame) -> pd.Series:
         return (pdf[self.input_col] >= self.threshold).astype("int32")

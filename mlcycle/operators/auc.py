@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mlcycle.functions.columns import is_finite
-from mlcycle.operators.ranking import null_safe_join, range_buckets, bucket_of, running_totals
+from mlcycle.operators.ranking import bucket_of, levels, null_safe_join, quantile_sketches, running_totals
 
 
 def _score_counts(scored: DataFrame, group_cols: list[str], score: str, label: str) -> DataFrame:
@@ -52,7 +52,8 @@ def binned_auc(scored: DataFrame, group_cols: list[str], score: str = "score", l
     """
     counts = _score_counts(scored, group_cols, score, label)
     rows = scored.filter(F.col(label).isNotNull() & is_finite(score)).withColumn("_s", F.col(score).cast("double"))
-    cuts = range_buckets(rows, group_cols, "_s", num_bins)
+    cuts = quantile_sketches(rows, group_cols, "_s").select(
+        *group_cols, F.array_distinct(F.kll_sketch_get_quantile_double("sketch", levels(num_bins))).alias("_cuts"))
     binned = (null_safe_join(counts, cuts, group_cols, "left")
               .withColumn("_bin", bucket_of(F.col("_s"), F.col("_cuts")))
               .groupBy(*group_cols, "_bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mlcycle.functions.columns import is_finite
-from mlcycle.operators.ranking import null_safe_join, running_totals
+from mlcycle.operators.ranking import levels, null_safe_join, quantile_sketches, running_totals
 from mlcycle.session import saved
 
 SIDE = "_side"
@@ -271,28 +271,24 @@ def sliced_metrics(rows: DataFrame, features: list[str], slices: list[str], is_c
 
 
 @_grouped
-def ks_sketch(samples: DataFrame, group_cols: list[str], levels: int = 1000,
-              accuracy: int = 100_000) -> DataFrame:
-    """Approximate KS per group from mergeable quantile summaries.
-
-    Each side is summarised by ``levels`` approximate quantiles (rank error
-    about ``1/accuracy``).  Both CDFs are read off the summaries at every
-    summary point, so the result is within about ``2/levels`` of the exact
-    distance while only the summaries cross the network.
+def ks_sketch(samples: DataFrame, group_cols: list[str], points: int = 1000) -> DataFrame:
+    """Approximate KS per group from mergeable quantile sketches.
+
+    Each side is reduced to ``points`` quantiles from its sketch, and both
+    shares are read off them at every quantile, so the result is within about
+    ``2 / points`` of the exact distance while only sketches cross the network.
     """
-    qs = [i / levels for i in range(1, levels + 1)]
-    grouped = samples.groupBy(*group_cols) if group_cols else samples.groupBy()
-    summ = grouped.agg(
-        F.count_if(F.col(SIDE) == 0).alias("n_baseline"), F.count_if(F.col(SIDE) == 1).alias("n_current"),
-        F.percentile_approx(F.when(F.col(SIDE) == 0, F.col(VALUE)), qs, accuracy).alias("_qb"),
-        F.percentile_approx(F.when(F.col(SIDE) == 1, F.col(VALUE)), qs, accuracy).alias("_qc"))
-    m = float(levels)
-
-    def cdf(q, v):
-        return F.size(F.filter(q, lambda t: t <= v)) / F.lit(m)
-
-    gaps = F.transform(F.array_distinct(F.concat("_qb", "_qc")),
-                       lambda v: F.abs(cdf(F.col("_qb"), v) - cdf(F.col("_qc"), v)))
-    ks = F.when((F.col("n_baseline") > 0) & (F.col("n_current") > 0), F.array_max(gaps))
-    return summ.select(*group_cols, F.col("n_baseline").cast("long"), F.col("n_current").cast("long"),
-                       ks.alias("ks"))
+    def of_side(side: int) -> Column:
+        return F.max(F.when(F.col(SIDE) == side, F.col("sketch")))
+
+    both = (quantile_sketches(samples, [*group_cols, SIDE], VALUE).groupBy(*group_cols)
+            .agg(of_side(0).alias("_b"), of_side(1).alias("_c")))
+
+    def share(quantiles: str, at: Column) -> Column:
+        return F.size(F.filter(quantiles, lambda q: q <= at)) / F.lit(float(points))
+
+    gaps = F.transform(F.array_distinct(F.concat("_qb", "_qc")), lambda at: F.abs(share("_qb", at) - share("_qc", at)))
+    sizes = [F.coalesce(F.kll_sketch_get_n_double(s), F.lit(0)).cast("long").alias(n)
+             for s, n in (("_b", "n_baseline"), ("_c", "n_current"))]
+    quantiles = [F.kll_sketch_get_quantile_double(s, levels(points)).alias(q) for s, q in (("_b", "_qb"), ("_c", "_qc"))]
+    return both.select("*", *quantiles).select(*group_cols, *sizes, F.array_max(gaps).alias("ks"))

@@ -51,49 +51,54 @@ def customer_features(events: DataFrame, key: str = "customer_id", ts: str = "ev
 
 
 def feature_history_per_event(events: DataFrame, key: str = "customer_id", ts: str = "event_ts",
-                              amount: str = "amount", lookback="30 days", bucket="1 day",
+                              amount: str = "amount", lookback="30 days", bucket_rows: int = 1_000_000,
                               count_col: str = "event_count_30d",
                               mean_col: str = "avg_amount_30d") -> DataFrame:
     """Trailing count and mean per event over ``[ts - lookback, ts]``.
 
     One row per input row with a key and a time; rows of one key with equal
     time share their features.  A bounded sliding window would re-aggregate
-    its whole frame for every row, so instead each event adds its weight at
-    its own time and a shadow row takes it away just after ``ts + lookback``;
-    a running sum of the weights then gives every trailing total in one
-    pass.  The running sum is split by time bucket (``bucket`` wide): it runs
-    inside each (key, bucket) and adds the totals of the key's earlier
-    buckets, so a key holding a large share of the events is spread over
-    many tasks.
+    its whole frame for every row, so time is cut into buckets that divide
+    the lookback.  An event's window then consists of its own bucket up to
+    the event, whole buckets, and the end of the bucket ``lookback`` earlier,
+    whose rows are moved forward into the event's bucket.  Running sums from
+    both ends of a bucket give the outer parts, and bucket totals the middle.
+    No value is ever subtracted, so an infinite or huge amount has no part
+    in windows that do not hold it.
+
+    Buckets are a thirtieth of the lookback wide; a key with more than
+    ``bucket_rows`` events in one of them gets buckets up to 64 times as narrow,
+    so that its events spread over many tasks.
     """
     look_us = parse_duration_us(lookback)
-    width_us = parse_duration_us(bucket)
-    amt = _finite_or_null(amount)
+    widths = [look_us // n for n in (30 * 2**j for j in range(7)) if look_us % n == 0] or [look_us]
     base = (events.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
-            .select(key, ts, F.unix_micros(F.col(ts)).alias("_t"), amt.alias("_amt")))
-    weights = [F.lit(1).alias("_dn"), F.coalesce("_amt", F.lit(0.0)).alias("_ds"),
-               F.col("_amt").isNotNull().cast("long").alias("_dm")]
-    real = base.select(key, ts, "_t", F.lit(0).alias("_kind"), *weights)
-    shadow = base.select(key, F.lit(None).cast("timestamp").alias(ts), (F.col("_t") + F.lit(look_us)).alias("_t"),
-                         F.lit(1).alias("_kind"), F.lit(-1).alias("_dn"),
-                         (-F.coalesce("_amt", F.lit(0.0))).alias("_ds"),
-                         (-F.col("_amt").isNotNull().cast("long")).alias("_dm"))
-    rows = real.unionByName(shadow).withColumn("_bucket", F.floor(F.col("_t") / F.lit(width_us)))
-    sums = ["_dn", "_ds", "_dm"]
-    per_bucket = rows.groupBy(key, "_bucket").agg(*[F.sum(c).alias(f"_b{c}") for c in sums])
-    wb = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(key, "_bucket", *[F.coalesce(F.sum(f"_b{c}").over(wb), F.lit(0)).alias(f"_o{c}")
-                                                  for c in sums])
-    wr = Window.partitionBy(key, "_bucket").orderBy("_t", "_kind") \
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    inner = (rows.select(key, ts, "_bucket", "_kind", *[F.sum(c).over(wr).alias(f"_i{c}") for c in sums])
-             .filter(F.col("_kind") == 0))
-    joined = inner.join(offsets, [key, "_bucket"], "inner")
-    n = F.col("_i_dn") + F.col("_o_dn")
-    s_ = F.col("_i_ds") + F.col("_o_ds")
-    m = F.col("_i_dm") + F.col("_o_dm")
-    return joined.select(key, F.col(ts).alias("feature_ts"), n.cast("long").alias(count_col),
-                         F.when(m > 0, s_ / m).alias(mean_col))
+            .select(key, ts, F.unix_micros(F.col(ts)).alias("_t"), _finite_or_null(amount).alias("_s")))
+    # At most one key in every ``bucket_rows`` events is busy, so these fit into every task.
+    busy = (base.groupBy(key, F.floor(F.col("_t") / widths[0]).alias("_bucket")).count()
+            .filter(F.col("count") > bucket_rows).groupBy(key).agg(F.max("count").alias("_most")))
+    halvings = F.coalesce(F.ceil(F.log2(F.col("_most") / bucket_rows)), F.lit(0)).cast("int")
+    width = F.get(F.array(*[F.lit(w) for w in widths]), F.least(halvings, F.lit(len(widths) - 1)))
+    base = base.join(F.broadcast(busy), key, "left").withColumn("_width", width).drop("_most")
+
+    sums = {"_n": F.lit(1), "_s": F.col("_s"), "_m": F.col("_s").isNotNull().cast("long")}
+    moved = base.withColumn(ts, F.lit(None).cast("timestamp")).withColumn("_t", F.col("_t") + look_us)
+    rows = (base.withColumn("_moved", F.lit(False)).unionByName(moved.withColumn("_moved", F.lit(True)))
+            .withColumn("_start", F.floor(F.col("_t") / F.col("_width")) * F.col("_width")))
+    whole = rows.filter(~F.col("_moved")).groupBy(key, "_start").agg(*[F.sum(v).alias(c) for c, v in sums.items()])
+    between = Window.partitionBy(key).orderBy("_start").rangeBetween(1 - look_us, -1)
+    middle = whole.select(key, "_start", *[F.sum(c).over(between).alias(f"_middle{c}") for c in sums])
+
+    def running(value: Column, is_moved: bool, order: Column) -> Column:
+        upto = Window.partitionBy(key, "_start").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(F.when(F.col("_moved") == is_moved, value)).over(upto)
+
+    outer = rows.select(key, ts, "_start", "_moved", *[running(v, False, F.asc("_t")).alias(f"_own{c}") for c, v in sums.items()],
+                        *[running(v, True, F.desc("_t")).alias(f"_first{c}") for c, v in sums.items()])
+    n, total, m = (sum((F.coalesce(f"{part}{c}", F.lit(0)) for part in ("_first", "_middle")), F.coalesce(f"_own{c}", F.lit(0)))
+                   for c in sums)
+    return (outer.filter(~F.col("_moved")).join(middle, [key, "_start"])
+            .select(key, F.col(ts).alias("feature_ts"), n.cast("long").alias(count_col), F.when(m > 0, total / m).alias(mean_col)))
 
 
 def daily_activity(events: DataFrame, key: str = "customer_id", ts: str = "event_ts",

@@ -27,13 +27,19 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_rk_{k}" for k in keys])
 
 
-def range_buckets(df: DataFrame, group_cols: list[str], value_col: str, buckets: int,
-                  accuracy: int = 10_000) -> DataFrame:
-    """Per group, up to ``buckets - 1`` cut points at approximate quantiles of
-    ``value_col``; one small row per group."""
-    levels = [i / buckets for i in range(1, buckets)]
-    grouped = df.groupBy(*group_cols) if group_cols else df.groupBy()
-    return grouped.agg(F.array_distinct(F.percentile_approx(value_col, levels, accuracy)).alias("_cuts"))
+def quantile_sketches(df: DataFrame, group_cols: list[str], value_col: str, size: int = 4096, parts: int = 64) -> DataFrame:
+    """Per group a KLL sketch ``sketch`` of a double column, with a rank error well below 0.1 %.
+
+    The mappers' sketches are merged in ``parts`` tasks per group first, and
+    what these give in one, so no task gets them all."""
+    first = (df.withColumn("_part", F.spark_partition_id() % parts).groupBy(*group_cols, "_part")
+             .agg(F.kll_sketch_agg_double(value_col, size).alias("sketch")))
+    return first.groupBy(*group_cols).agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+
+
+def levels(n: int) -> Column:
+    """The ``n`` ranks 1/n, 2/n, ... 1 as an array."""
+    return F.lit([k / n for k in range(1, n + 1)])
 
 
 def bucket_of(value: Column, cuts: Column) -> Column:

@@ -16,6 +16,7 @@ from mlcycle.operators.features import (
 from mlcycle.plans.events import training_rows
 from mlcycle.session import dataset_dir, saved
 from mlcycle.sources.bronze import path_exists, write_table
+from mlcycle.sources.catalog import catalog_database, ensure_database, publish_named_table
 from mlcycle.sources.tables import read_table
 
 FEATURES = ["event_count_30d", "avg_amount_30d"]
@@ -189,14 +190,13 @@ def latest_snapshot_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_serving_snapshot(spark: SparkSession, base_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
-    """Publish one current feature row per customer as of ``as_of``; the
-    published table is replaced on every run."""
-    path = os.path.join(dataset_dir(spark, base_dir), "serving_snapshot")
-    snap = serving_snapshot(_snapshots(spark, base_dir), as_utc_timestamp_literal(as_of))
-    write_table(snap, path, "overwrite")
-    return spark.read.parquet(path)
-
-
+    """Publish one current feature row per customer as of ``as_of`` as the named
+    table ``serving_snapshot``, which every run replaces in one step."""
+    database = catalog_database(spark, base_dir)
+    ensure_database(spark, database)
+    publish_named_table(serving_snapshot(_snapshots(spark, base_dir), as_utc_timestamp_literal(as_of)),
+                        f"{database}.serving_snapshot")
+    return spark.table(f"{database}.serving_snapshot")
 
 
 def training_set(events: DataFrame, lookback: str = LOOKBACK, keep: tuple[str, ...] = ()) -> DataFrame:

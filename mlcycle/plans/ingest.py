@@ -13,7 +13,7 @@ from mlcycle.functions.columns import as_utc_timestamp_literal, is_finite
 from mlcycle.plans.events import training_rows
 from mlcycle.session import dataset_dir, run_dir, saved
 from mlcycle.sources.bronze import append_to_table, read_appended
-from mlcycle.sources.catalog import append_to_named_table, ensure_database
+from mlcycle.sources.catalog import append_to_named_table, catalog_database, ensure_database
 from mlcycle.sources.export import export_csv, read_exported_csv, request_bodies
 from mlcycle.sources.landing import carried_fields, parse_landed_lines
 from mlcycle.sources.tables import read_table
@@ -78,11 +78,6 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, database: str,
     return spark.table(loaded).drop("load_no")
 
 
-def catalog_database(spark: SparkSession, base_dir: str) -> str:
-    """The name of the database that holds what is ingested from one source folder."""
-    return f"mlcycle_{os.path.basename(dataset_dir(spark, base_dir))}"
-
-
 def catalog_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the landed files that are new into named tables and report on every file loaded so far."""
     return ingest_new_files(spark, read_table(spark, base_dir, "landing_lines"), catalog_database(spark, base_dir))

@@ -44,14 +44,11 @@ def tune_and_save(spark: SparkSession, base_dir: str, rows: DataFrame, seed: int
     """Grid-search the boosted trees with 3-fold cross-validation, refit the
     best setting on all rows, save the refit pipeline and record one row per
     setting with its mean cross-validated AUC and the refit model's AUC."""
-    cv_model, grid, est = gbt.tune(rows, seed)
-    best = cv_model.bestModel
+    best, metrics, settings = gbt.tune(rows, seed)
     best.write().overwrite().save(tuned_model_path(spark, base_dir))
     train_auc = _auc_of(best, rows).select("auc").first()["auc"]
-    metrics = list(cv_model.avgMetrics)
     best_i = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    table = [(int(p[est.maxDepth]), float(p[est.stepSize]), float(m), i == best_i, train_auc)
-             for i, (p, m) in enumerate(zip(grid, metrics))]
+    table = [(depth, step, float(m), i == best_i, train_auc) for i, ((depth, step), m) in enumerate(zip(settings, metrics))]
     out = spark.createDataFrame(table, "max_depth int, step_size double, mean_cv_auc double, "
                                        "is_best boolean, train_auc double")
     path = os.path.join(dataset_dir(spark, base_dir), "tuning_metrics")
@@ -190,7 +187,7 @@ def custom_model_scoring(spark: SparkSession, base_dir: str, threshold: float =
     from mlcycle.models.custom import JsonThresholdModel, score_with_python_model
     from mlcycle.session import run_dir
     folder = run_dir(spark, "python-model")
-    JsonThresholdModel(threshold).save(folder)
-    model = JsonThresholdModel.load(folder)
+    JsonThresholdModel(threshold).save(spark, folder)
+    model = JsonThresholdModel.load(spark, folder)
     log = read_table(spark, base_dir, "inference_log").select("request_id", "score")
     return score_with_python_model(log, model, ["request_id", "score"])

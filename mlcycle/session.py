@@ -72,7 +72,8 @@ def dataset_dir(spark: SparkSession, base_dir: str) -> str:
     """Folder for the tables a job derives from one source folder, so that
     derived tables of different sources never mix."""
     import hashlib
-    tag = hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:12]
+    place = base_dir if ":" in base_dir else os.path.abspath(base_dir)  # an address with a scheme is already whole
+    tag = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     return os.path.join(work_dir(spark), "tables", tag)
 
 
@@ -81,14 +82,24 @@ _SHIPPED: set[str] = set()
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application),
-    as ``--py-files`` would: the package is zipped into the work folder and
-    added to the context."""
-    import shutil
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    as ``--py-files`` would: an archive of it is written to the work folder,
+    in whatever store that is, and added to the context."""
+    import io
+    import zipfile
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(work_dir(spark), "py", f"mlcycle-{uuid.uuid4().hex[:8]}")
-    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(pkg_dir), base_dir="mlcycle")
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(app)
+    pkg_dir, archive = os.path.dirname(os.path.abspath(__file__)), io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as files:
+        for folder, _, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    files.write(path, os.path.relpath(path, os.path.dirname(pkg_dir)))
+    target = os.path.join(work_dir(spark), "py", f"mlcycle-{uuid.uuid4().hex[:8]}.zip")
+    place = context._jvm.org.apache.hadoop.fs.Path(target)
+    out = place.getFileSystem(context._jsc.hadoopConfiguration()).create(place)
+    out.write(archive.getvalue())
+    out.close()
+    context.addPyFile(target)
+    _SHIPPED.add(context.applicationId)

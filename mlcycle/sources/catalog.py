@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mlcycle.session import run_dir
+from mlcycle.session import dataset_dir, run_dir
 
 
 def ensure_database(spark: SparkSession, database: str) -> None:
@@ -44,3 +46,24 @@ def append_to_named_table(df: DataFrame, table: str, load_no: int | None = None)
         rows.write.insertInto(table)
     else:
         spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (load_no = {int(load_no)}) SELECT * FROM {{rows}}", rows=rows)
+
+
+def publish_named_table(df: DataFrame, table: str) -> None:
+    """Replace a named table's content in one step, creating the table if absent.
+
+    The rows are written to a new folder first, and the table is pointed there
+    once they are complete.  A run that fails on the way leaves the earlier
+    content in place, and who reads that already can finish."""
+    spark = df.sparkSession
+    folder = run_dir(spark, "published")
+    df.write.parquet(folder)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
+
+
+def catalog_database(spark: SparkSession, base_dir: str) -> str:
+    """The name of the database that holds what is derived from one source folder."""
+    return f"mlcycle_{os.path.basename(dataset_dir(spark, base_dir))}"

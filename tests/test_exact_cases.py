@@ -161,3 +161,44 @@ def test_best_per_tournament_ties_and_nan(spark):
                                "metric_value double")
     got = {r["tournament"]: (r["model_uri"], r["n_candidates"]) for r in best_per_tournament(df).collect()}
     assert got == {"t": ("m2", 4), "u": (None, 1)}
+
+
+def test_event_history_of_busy_customers_and_infinite_amounts(spark, monkeypatch):
+    """Made-up events of one busy and some quiet customers, against a plain version."""
+    import random
+    from mlcycle.operators.features import feature_history_per_event
+    draw, start = random.Random(1), dt.datetime(2025, 1, 1)
+    rows = [("busy" if k % 3 else f"C{k % 7}", start + dt.timedelta(minutes=draw.randrange(90 * 1440) // 30 * 30),
+             draw.choice([1.5, 20.0, -3.0, 1e15, None, float("nan")])) for k in range(400)]
+    rows += [("busy", start + dt.timedelta(days=20), float("inf")), ("busy", start + dt.timedelta(days=50), 7.0), rows[0]]
+    events = spark.createDataFrame(rows, "customer_id string, event_ts timestamp, amount double")
+    want = []
+    for who, at, _ in rows:
+        inside = [x for c, t, x in rows if c == who and at - dt.timedelta(days=30) <= t <= at]
+        known = [x for x in inside if x is not None and x == x]
+        want.append((who, at, len(inside), sum(known) / len(known) if known else None))
+    for limit in (1_000_000, 1):
+        found = feature_history_per_event(events, bucket_rows=limit).collect()
+        for a, b in zip(sorted(map(tuple, found), key=repr), sorted(want, key=repr), strict=True):
+            assert a[:3] == b[:3] and (a[3] == b[3] or a[3] == pytest.approx(b[3]))
+
+
+def test_publishing_keeps_the_earlier_content_until_all_is_written(spark, tmp_path):
+    from mlcycle.sources.catalog import ensure_database, publish_named_table
+    ensure_database(spark, "published_test")
+    publish_named_table(spark.range(3), "published_test.numbers")
+    reader = spark.table("published_test.numbers")
+    with pytest.raises(Exception, match="made to fail"):
+        publish_named_table(spark.range(5).selectExpr("if(id = 4, raise_error('made to fail'), id) id"), "published_test.numbers")
+    assert spark.table("published_test.numbers").count() == 3
+    publish_named_table(spark.range(9), "published_test.numbers")
+    assert spark.table("published_test.numbers").count() == 9 and reader.count() == 3
+
+
+def test_packaged_model_is_read_through_spark(spark, tmp_path):
+    from mlcycle.models.custom import JsonThresholdModel, score_with_python_model
+    folder = (tmp_path / "model").as_uri()
+    JsonThresholdModel(0.4).save(spark, folder)
+    log = spark.createDataFrame([(1, 0.4), (2, 0.3), (3, None)], "request_id int, score double")
+    found = score_with_python_model(log, JsonThresholdModel.load(spark, folder), ["request_id"])
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 0), (3, 0)]
