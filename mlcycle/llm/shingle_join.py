@@ -186,10 +186,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    "shingle-sets")
     sets = found.where("times = 0").select("doc_id", "n_shingles", "key")
     repeated = stored(found.where("times > 0").groupBy("key").agg(F.sum("times").alias("times")), "repeated-shingles")
-    often = most_frequent(repeated, "times", MOST_REPEATED).toPandas()
-    keys = often["key"].to_numpy(np.int64).view(np.uint64)
+    often = most_frequent(repeated, "times", MOST_REPEATED).toArrow()
+    keys = often["key"].to_numpy().view(np.uint64)
     by_key = np.argsort(keys)
-    common = spark.sparkContext.broadcast((keys[by_key], often["times"].to_numpy(np.int64)[by_key]))
+    common = spark.sparkContext.broadcast((keys[by_key], often["times"].to_numpy()[by_key]))
 
     lists = (rows.select("text").mapInArrow(_rare_shingles(words, percent, common), "node long, owner long")
              .repartition("node").sortWithinPartitions("node", "owner"))
