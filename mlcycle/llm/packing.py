@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mlcycle.llm.shared import stored, totals_before
+from mlcycle.llm.wordhash import portions
 from mlcycle.sources.tables import read_table
 
 #: How the vocabulary's tokenizer splits text before merging bytes.
@@ -52,7 +53,7 @@ def _pieces(folder: str, capacity: int, end_id: int, keep_ids: bool):
     """Tokenise texts and cut those over ``capacity``: the first piece takes the remainder."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(folder)
-        for batch in batches:
+        for batch in portions(batches, "text", 1 << 21):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 ids = np.append(encode(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
