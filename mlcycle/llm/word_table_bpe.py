@@ -70,7 +70,17 @@ def _word_table(rows: DataFrame, file: str) -> tuple[dict[bytes, int], np.ndarra
             pc.list_value_length(ids).to_numpy().astype(np.int64), pc.list_flatten(ids).to_numpy())
 
 
-def _encode_texts(file: str, table):
+def _joined_pieces(ids: pa.Array, file: str) -> pa.Array:
+    """The text of each list of ids: every id meets its piece, and one space joins the pieces.
+
+    The id-to-piece table has one row for each entry of the vocabulary, so
+    every task holds it and joins whole batches of ids at once."""
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(ends, _pieces(file).take(ids.flatten())), " ")
+
+
+def _encode_texts(file: str, table, with_text: bool):
     """Put every word's ids at its place.  Words that are not in the table are encoded once for some megabytes of text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, held_sizes, held_ids = table.value
@@ -88,19 +98,21 @@ def _encode_texts(file: str, table):
             ends = np.append(0, np.cumsum(sizes[at]))
             line = ids[np.arange(ends[-1]) + np.repeat(starts[at] - ends[:-1], sizes[at])]
             cuts = ends[np.append(0, np.cumsum([len(own) for own in texts_words], dtype=np.int64))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(line, pa.int32()))],
-                names=["doc_id", "ids"])
+            found = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(line, pa.int32()))
+            text = [_joined_pieces(found, file)] if with_text else []
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found, *text], names=["doc_id", "ids", "decoded"][:2 + len(text)])
     return run
 
 
-def encode(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text",
+           with_text: bool = False) -> DataFrame:
     """Return ``doc_id`` and ``ids``, the text's token ids in a vocabulary whose pieces end at white space.
 
     Texts are split at white space, and their distinct words are counted over
     the whole corpus.  The most frequent ones, a bounded part, are encoded once
     into a table that all tasks hold; a task encodes the rare others it meets,
-    each once for some megabytes of text.  No text is moved.
+    each once for some megabytes of text.  No text is moved.  ``with_text`` adds
+    ``decoded``, the text that ``decode`` gives for the ids.
 
     One row comes back for each row given, repeated ids or none included.  Null,
     empty and blank texts have no ids.  Special tokens written out in a text
@@ -108,26 +120,22 @@ def encode(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: s
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     table = docs.sparkSession.sparkContext.broadcast(_word_table(rows, tokenizer_file))
-    return rows.mapInArrow(_encode_texts(tokenizer_file, table), "doc_id long, ids array<int>")
+    return rows.mapInArrow(_encode_texts(tokenizer_file, table, with_text),
+                           "doc_id long, ids array<int>" + (", decoded string" if with_text else ""))
 
 
 def decode(ids: Column, tokenizer_file: str) -> Column:
-    """The text of an array of token ids: each id meets its piece, and one space joins the pieces.
-
-    The id-to-piece table has one row for each entry of the vocabulary, so
-    every task holds it and joins whole batches of ids at once."""
+    """The text of an array of token ids; a null array gives an empty text."""
     @F.arrow_udf("string")
     def joined(found: pa.Array) -> pa.Array:
-        sizes = pc.fill_null(pc.list_value_length(found), 0).to_numpy(zero_copy_only=False)
-        ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-        return pc.binary_join(pa.ListArray.from_arrays(ends, _pieces(tokenizer_file).take(found.flatten())), " ")
+        return _joined_pieces(found, tokenizer_file)
     return joined(ids)
 
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's token count and digests of its ids and of the text decoded from them."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    found = encode(read_table(spark, base_dir, "documents"), file)
+    found = encode(read_table(spark, base_dir, "documents"), file, with_text=True)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                        F.sha2(decode(F.col("ids"), file), 256).alias("decoded_sha256"))
+                        F.sha2("decoded", 256).alias("decoded_sha256"))

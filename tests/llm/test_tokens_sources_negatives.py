@@ -44,7 +44,9 @@ def test_words_encode_and_decode_like_whole_texts(docs, texts, vocabulary, held,
     from tokenizers import Tokenizer
     monkeypatch.setattr(word_table_bpe, "HELD_BYTES", held)
     whole = Tokenizer.from_file(vocabulary)
-    found = word_table_bpe.encode(docs, vocabulary).withColumn("back", word_table_bpe.decode(F.col("ids"), vocabulary)).collect()
+    found = word_table_bpe.encode(docs, vocabulary, with_text=True).withColumn(
+        "back", word_table_bpe.decode(F.col("ids"), vocabulary)).collect()
+    assert all(r.decoded == r.back for r in found)
     want = [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
     want = [(None if k == 5 else k, ids, whole.decode(ids, skip_special_tokens=False)) for k, ids in enumerate(want)]
     assert sorted(map(repr, want + want[:1])) == sorted(repr((r.doc_id, list(r.ids), r.back)) for r in found)
