@@ -9,6 +9,10 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mlcycle.session import run_dir, ship_package
+from mlcycle.sources.catalog import publish_named_table
 
 
 class JsonThresholdModel:
@@ -43,6 +47,49 @@ def score_with_python_model(df: DataFrame, model, keep: list[str], output_col: s
             out[output_col] = model.predict(pdf).to_numpy()
             yield out
 
-    from mlcycle.session import ship_package
     ship_package(df.sparkSession)
     return df.mapInPandas(run, schema)
+
+
+def register_packages(spark: SparkSession, models: dict[str, object], registry: str) -> None:
+    """Save each model to a folder of its own and publish the named table
+    ``registry`` of model names and folders.  A model has ``save(spark, folder)``."""
+    places = []
+    for name, model in models.items():
+        places.append((name, run_dir(spark, "python-model")))
+        model.save(spark, places[-1][1])
+    publish_named_table(spark.createDataFrame(places, "model_name string, folder string"), registry)
+
+
+def load_packages(spark: SparkSession, registry: str, model_class: type) -> dict[str, object]:
+    """All registered models by name, read with the class's ``load(spark, folder)``."""
+    return {name: model_class.load(spark, folder) for name, folder in spark.table(registry).collect()}
+
+
+REPLAY_COUNTS = ("n_rows", "n_flagged", "n_changed", "n_fixed", "n_broken")
+
+
+def replay_decisions(log: DataFrame, models: dict[str, object], served: str = "prediction", label: str = "label") -> DataFrame:
+    """What each model would have decided on logged requests, against what was served.
+
+    One row per model: ``n_rows``, ``n_flagged`` (it predicts 1), ``n_changed`` (0 or 1
+    was served and it predicts the other), and of these ``n_fixed`` and ``n_broken``,
+    where the label agrees with the model or with what was served.  Every task reads its
+    rows once for all models and returns only counts.  An empty log gives counts of 0.
+    """
+    def count(batches):
+        totals = {name: [0] * len(REPLAY_COUNTS) for name in models}
+        for pdf in batches:
+            was, truth = pdf[served].to_numpy(float), pdf[label].to_numpy(float)
+            for name, model in models.items():
+                now = model.predict(pdf).to_numpy(float)
+                changed = ((was == 0) | (was == 1)) & (was != now)
+                found = (len(pdf), (now == 1).sum(), changed.sum(), (changed & (truth == now)).sum(), (changed & (truth == was)).sum())
+                totals[name] = [a + int(b) for a, b in zip(totals[name], found)]
+        yield pd.DataFrame([(name, *counts) for name, counts in totals.items()], columns=["model_name", *REPLAY_COUNTS])
+
+    ship_package(log.sparkSession)
+    names = log.sparkSession.createDataFrame([(name,) for name in models], "model_name string")
+    counts = log.mapInPandas(count, "model_name string, " + ", ".join(f"{c} long" for c in REPLAY_COUNTS))
+    return (names.join(counts, "model_name", "left").groupBy("model_name")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in REPLAY_COUNTS]))

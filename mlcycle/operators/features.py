@@ -149,6 +149,29 @@ def feature_history_daily(events: DataFrame, key: str = "customer_id", ts: str =
                    *([(F.col("_n_new") == F.col("_n_rows")).alias("is_new")] if is_new is not None else [])))
 
 
+def history_after_withdrawal(events: DataFrame, is_withdrawn: Column, key: str = "customer_id", ts: str = "event_ts",
+                             amount: str = "amount", lookback="30 days", count_col: str = "event_count_30d",
+                             mean_col: str = "avg_amount_30d") -> DataFrame:
+    """The daily feature versions that change when some events are taken back.
+
+    ``events`` holds all events, and ``is_withdrawn`` (never NULL) tells those taken back.  One row
+    per version that covers such an event: their number ``n_withdrawn``, ``is_deleted``
+    where the version's day has no other event, and else the features over the
+    remaining events.
+    """
+    look_days = parse_duration_us(lookback) // MICROS_PER_DAY
+    remaining = events.withColumn(amount, F.when(~is_withdrawn, F.col(amount)))
+    w = Window.partitionBy(key).orderBy(F.unix_date("day")).rangeBetween(-(look_days - 1), 0)
+    versions = daily_activity(remaining, key, ts, amount, is_withdrawn).select(
+        key, "day", (F.col("_n_new") == F.col("_n_rows")).alias("is_deleted"), F.sum("_n_new").over(w).alias("n_withdrawn"),
+        F.sum(F.col("_n_rows") - F.col("_n_new")).over(w).alias("_n"), F.sum("_sum").over(w).alias("_s"),
+        F.sum("_n_amt").over(w).alias("_m"))
+    stays = ~F.col("is_deleted")
+    return versions.filter("n_withdrawn > 0").select(
+        key, day_end("day").alias("feature_ts"), "n_withdrawn", "is_deleted", F.when(stays, F.col("_n")).alias(count_col),
+        F.when(stays & (F.col("_m") > 0), F.try_divide("_s", "_m")).alias(mean_col))
+
+
 def sliding_window_counts(events: DataFrame, key: str = "customer_id", ts: str = "event_ts",
                           amount: str = "amount", size: str = "15 minutes",
                           slide: str = "5 minutes", count_col: str = "events_15m",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mlcycle.functions.columns import MICROS_PER_DAY, as_utc_timestamp_literal, parse_duration_us, utc_day
-from mlcycle.operators.asof import asof_join, latest_row_per_key, serving_snapshot
+from mlcycle.operators.asof import StoredHistory, asof_join, latest_row_per_key, serving_snapshot, store_history
 from mlcycle.operators.features import (
     customer_features, daily_activity, feature_history_daily, feature_history_per_event,
     sliding_window_counts,
@@ -107,13 +107,20 @@ GROUP BY s.customer_id, s.feature_ts
 
 def merge_versions(spark: SparkSession, versions: DataFrame, path: str) -> None:
     """Merge daily feature versions into a table partitioned by day: replace those it
-    has, add the others.  Only the partitions of the given versions' days are rewritten."""
-    rows = versions.select("customer_id", "feature_ts", *FEATURES).withColumn("feature_day", utc_day("feature_ts"))
+    has, add the others, and remove those that a column ``is_deleted`` marks.  Only the
+    partitions of the given versions' days are rewritten."""
+    columns = ["customer_id", "feature_ts", *FEATURES]
+    rows = versions.withColumn("feature_day", utc_day("feature_ts"))
+    kept = (rows.filter(~F.col("is_deleted")) if "is_deleted" in rows.columns else rows).select(*columns, "feature_day")
     if path_exists(spark, path):
         stored = spark.read.parquet(path).join(rows.select("feature_day").distinct(), "feature_day", "left_semi")
-        rows = saved(rows.unionByName(stored.join(rows, ["customer_id", "feature_ts"], "left_anti")), "merged-versions")
-    (rows.hint("rebalance", "feature_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        kept = saved(kept.unionByName(stored.join(rows, ["customer_id", "feature_ts"], "left_anti")), "merged-versions")
+    (kept.hint("rebalance", "feature_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("feature_day").parquet(path))
+    if "is_deleted" in rows.columns:  # a day that lost all versions has no row that would replace its partition
+        days = rows.select("feature_day").distinct().join(kept, "feature_day", "left_anti")
+        for (day,) in days.collect():
+            kept.drop("feature_day").limit(0).write.mode("overwrite").parquet(os.path.join(path, f"feature_day={day}"))
 
 
 def feature_version_refresh(spark: SparkSession, base_dir: str, since: str = "2025-03-25T00:00:00") -> DataFrame:
@@ -143,18 +150,31 @@ def _snapshots(spark, base_dir):
     return read_table(spark, base_dir, "feature_snapshots")
 
 
+def stored_snapshots(spark: SparkSession, base_dir: str) -> StoredHistory:
+    """The feature snapshots laid out for point-in-time joins.
+
+    The first join stores them and the others read them in place.  The tables are
+    named after the source's files, their sizes and times, so new snapshots are stored anew."""
+    history, database = _snapshots(spark, base_dir), catalog_database(spark, base_dir)
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    state, = history.select(file.alias("file")).distinct().agg(F.coalesce(F.bit_xor("file"), F.lit(0))).first()
+    ensure_database(spark, database)
+    return store_history(history, f"{database}.snapshots_{state & (2**64 - 1):x}", key="customer_id", ts="feature_ts",
+                         values=FEATURES)
+
+
 def point_in_time_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every bronze label row with the newest feature snapshot of its customer
     at or before label time."""
-    return asof_join(_labels(spark, base_dir), _snapshots(spark, base_dir), key="customer_id",
-                     left_ts="label_ts", right_ts="feature_ts", values=FEATURES)
+    return asof_join(_labels(spark, base_dir), stored_snapshots(spark, base_dir), key="customer_id",
+                     left_ts="label_ts", values=FEATURES)
 
 
 def pit_join_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     """As ``point_in_time_join`` but only versions strictly before label time,
     returning the version's time."""
-    out = asof_join(_labels(spark, base_dir), _snapshots(spark, base_dir), key="customer_id",
-                    left_ts="label_ts", right_ts="feature_ts", values=FEATURES, inclusive=False,
+    out = asof_join(_labels(spark, base_dir), stored_snapshots(spark, base_dir), key="customer_id",
+                    left_ts="label_ts", values=FEATURES, inclusive=False,
                     version_ts_as="feature_ts")
     return out
 
@@ -162,8 +182,8 @@ def pit_join_strict(spark: SparkSession, base_dir: str) -> DataFrame:
 def pit_join_max_age(spark: SparkSession, base_dir: str, max_age: str = "7 days") -> DataFrame:
     """As ``point_in_time_join`` but versions older than ``max_age`` at label
     time count as missing; returns the version's age in seconds."""
-    out = asof_join(_labels(spark, base_dir), _snapshots(spark, base_dir), key="customer_id",
-                    left_ts="label_ts", right_ts="feature_ts", values=FEATURES, max_age=max_age,
+    out = asof_join(_labels(spark, base_dir), stored_snapshots(spark, base_dir), key="customer_id",
+                    left_ts="label_ts", values=FEATURES, max_age=max_age,
                     age_seconds_as="feature_age_s")
     return out
 
@@ -179,9 +199,7 @@ def pit_join_collapsed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Point-in-time join where labels sharing customer and label time collapse
     to one row."""
     labels = collapse_labels(_labels(spark, base_dir))
-    history = _snapshots(spark, base_dir)
-    return asof_join(labels, history, key="customer_id", left_ts="label_ts", right_ts="feature_ts",
-                     values=FEATURES)
+    return asof_join(labels, stored_snapshots(spark, base_dir), key="customer_id", left_ts="label_ts", values=FEATURES)
 
 
 def latest_snapshot_rows(spark: SparkSession, base_dir: str) -> DataFrame:

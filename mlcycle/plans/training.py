@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mlcycle.functions.columns import as_utc_timestamp_literal
+from mlcycle.functions.columns import as_utc_timestamp_literal, is_finite
 from mlcycle.models import gbt
 from mlcycle.operators.auc import exact_auc
 from mlcycle.operators.encoding import encode, frequency_index
 from mlcycle.operators.routing import route_by_bucket
-from mlcycle.plans.features import pit_training_set
+from mlcycle.plans.features import pit_training_set, training_set
 from mlcycle.session import dataset_dir, saved
 from mlcycle.sources.bronze import append_to_table, path_exists, write_table
+from mlcycle.sources.catalog import catalog_database, ensure_database
 from mlcycle.sources.tables import read_table
 
 HOLDOUT_CUT = "2025-03-01T00:00:00"  # rows from here on are held out (UTC)
@@ -77,6 +79,48 @@ def gbt_holdout_eval(spark: SparkSession, base_dir: str, cut: str = HOLDOUT_CUT)
         tr.select("train_auc").scalar().alias("train_auc"), te.select("test_auc").scalar().alias("test_auc"))
 
 
+RETRAINING_CUTS = ("2025-02-01T00:00:00", "2025-02-15T00:00:00", "2025-03-01T00:00:00", "2025-03-15T00:00:00")  # UTC
+
+
+def walk_forward(events: DataFrame, cuts: tuple[str, ...] = RETRAINING_CUTS, seed: int = gbt.SEED) -> DataFrame:
+    """Replay history: train a model at each cut on the events loaded by then, and
+    test it until the next cut against the first cut's model.
+
+    One row per cut, in ascending order: the training and test rows and the exact AUC of
+    both models.  An AUC is NULL where the test rows lack a class or nothing was loaded to train on.
+    """
+    spark, times = events.sparkSession, [as_utc_timestamp_literal(c) for c in cuts]
+    turn = sum((F.col("event_ts") >= at).cast("int") for at in times) - 1
+    tests = saved(gbt.model_input(training_set(events)).withColumn("turn", turn).filter("turn >= 0"), "walk-forward-tests")
+    sizes, scored, first = [], [], None
+    for i, at in enumerate(times):
+        train = saved(gbt.model_input(training_set(events.filter(F.col("ingest_ts") < at))), "walk-forward-training")
+        sizes.append((i, train.count()))
+        if not sizes[-1][1]:
+            continue
+        encoding, (vectors,) = gbt.encoded(train)
+        model = PipelineModel(stages=[*encoding.stages, gbt.classifier(seed, max_depth=5, step_size=0.1).fit(vectors)])
+        first = model if i == 0 else first
+        for name, scorer in (("retrained", model), ("first", first)):
+            if scorer:
+                scored.append(gbt.positive_probability(scorer.transform(tests.filter(F.col("turn") == i)))
+                              .select("turn", F.lit(name).alias("model"), "probability_1", "label"))
+    result = spark.createDataFrame(sizes, "turn int, n_train long").join(
+        tests.groupBy("turn").agg(F.count("*").alias("n_test")), "turn", "left")
+    schema = "turn int, model string, probability_1 double, label double"
+    rows = saved(reduce(DataFrame.unionByName, scored, spark.createDataFrame([], schema)), "walk-forward-scores")
+    aucs = exact_auc(rows, ["turn", "model"], score="probability_1").groupBy("turn").agg(
+        *[F.max(F.when(F.col("model") == name, F.col("auc"))).alias(f"{name}_auc") for name in ("retrained", "first")])
+    return result.join(aucs, "turn", "left").select(
+        F.get(F.array(*times), F.col("turn")).alias("cut"), "n_train", F.coalesce("n_test", F.lit(0)).alias("n_test"),
+        "retrained_auc", "first_auc")
+
+
+def walk_forward_retraining(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether regular retraining pays on the bronze events' history."""
+    return walk_forward(read_table(spark, base_dir, "bronze_events"))
+
+
 def score_and_log_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the training set with the saved model, add the customer's country
     and append key, probabilities, prediction and slice columns to the
@@ -191,3 +235,16 @@ def custom_model_scoring(spark: SparkSession, base_dir: str, threshold: float =
     model = JsonThresholdModel.load(spark, folder)
     log = read_table(spark, base_dir, "inference_log").select("request_id", "score")
     return score_with_python_model(log, model, ["request_id", "score"])
+
+
+def candidate_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Package and register every candidate rule as a Python model, and count which
+    logged decisions each would have changed."""
+    from mlcycle.models.custom import JsonThresholdModel, load_packages, register_packages, replay_decisions
+    database = catalog_database(spark, base_dir)
+    ensure_database(spark, database)
+    rules = read_table(spark, base_dir, "model_candidates").filter(is_finite("threshold")).select("model_uri", "threshold")
+    register_packages(spark, {uri: JsonThresholdModel(threshold) for uri, threshold in rules.collect()}, f"{database}.python_models")
+    log = read_table(spark, base_dir, "inference_log").select("score", "prediction", "label")
+    counts = replay_decisions(log, load_packages(spark, f"{database}.python_models", JsonThresholdModel))
+    return rules.join(counts.withColumnRenamed("model_name", "model_uri"), "model_uri")

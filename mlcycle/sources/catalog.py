@@ -64,6 +64,35 @@ def publish_named_table(df: DataFrame, table: str) -> None:
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
 
 
+def create_partitioned_table(df: DataFrame, table: str, column: str) -> None:
+    """Write a named table partitioned by one column, in a new folder, unless it exists."""
+    if not df.sparkSession.catalog.tableExists(table):
+        (df.hint("rebalance", column).write.format("parquet").partitionBy(column)
+         .option("path", run_dir(df.sparkSession, "partitioned")).saveAsTable(table))
+
+
+def move_partition(spark: SparkSession, source: str, target: str, column: str, value: str) -> None:
+    """Move one partition between two named tables of the same columns.
+
+    The target is pointed at the partition's folder and the source forgets it, so
+    no row is copied.  A move that failed halfway can be repeated, and so can one that is done.
+    """
+    spec = f"PARTITION ({column} = '{value}')"
+
+    def folder(table: str) -> str | None:
+        if spark.sql(f"SHOW PARTITIONS {table} {spec}").isEmpty():
+            return None
+        return spark.sql(f"DESCRIBE EXTENDED {table} {spec}").filter("col_name = 'Location'").first()["data_type"]
+
+    place, there = folder(source), folder(target)
+    if place is None:
+        return
+    if there not in (None, place):
+        raise ValueError(f"{target} already has other rows with {column} {value}")
+    spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {spec} LOCATION '{place}'")
+    spark.sql(f"ALTER TABLE {source} DROP IF EXISTS {spec}")
+
+
 def catalog_database(spark: SparkSession, base_dir: str) -> str:
     """The name of the database that holds what is derived from one source folder."""
     return f"mlcycle_{os.path.basename(dataset_dir(spark, base_dir))}"
