@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mlcycle.llm.shared import WORD, stored, totals_before
@@ -14,6 +14,8 @@ from mlcycle.sources.tables import read_table
 GOLDEN = 0.6180339887498949
 #: Rows or slots that one task orders at a time.
 SLICE = 65_536
+#: Blocks that a source has at least, if it has as many words.
+BLOCKS = 64
 #: Equal cells of [0, 1) that slots and sources are joined by.
 CELLS = 4_096
 
@@ -51,12 +53,15 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     """Choose which words of which documents a mix of sources takes, and when.
 
     The documents of a source, shuffled by a hash of their ids, form one
-    stream of words that is cut into blocks of ``block_words``.  Slot i of the
-    mix falls on the fractional part of i times the golden ratio; the source
-    whose share of [0, 1) holds that point fills the slot.  The r-th slot of a
-    source takes its r-th block, starting over after the last one, and no
-    block is taken more than ``most`` times.  Everything follows from hashes
-    and counts, so reruns agree.
+    stream of words that is cut into equal blocks of at most ``block_words``; a
+    small source has smaller blocks.  A source's target fixes how many blocks it
+    gives, to the nearest one.  Slot i of the mix falls on the fractional part of
+    i times the golden ratio; the source whose share of [0, 1) holds that point
+    fills the slot.  The r-th slot of a source takes its r-th block, starting
+    over after the last one, and no block is taken more than ``most`` times.  The
+    points miss a source's number by a few slots: those too many stay empty,
+    and those too few follow at the end.  Everything follows from hashes and
+    counts, so reruns agree.
 
     Returns two tables.  The documents: ``doc_id``, ``source``, ``size``
     (words), ``source_size``, ``target``, ``taken`` (words, repeats counted).
@@ -67,10 +72,14 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     rows = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
                               F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
                   "mix-sizes")
-    sources = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")),
-                                    weights, share, most), "mix-sources")
+    size = F.col("source_size")
+    blocks = F.greatest(F.ceil(size / block_words), F.least(size, F.lit(BLOCKS)))
+    sources = stored(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
+                     .withColumn("blocks", blocks)
+                     .withColumn("needed", F.coalesce(F.round(F.try_divide(F.col("target") * F.col("blocks"), size)), F.lit(0))
+                                 .cast("long")), "mix-sources")
     n_rows, = rows.agg(F.count("*")).first()
-    total, = sources.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()
+    total, = sources.agg(F.coalesce(F.sum("needed"), F.lit(0))).first()
 
     hash_ = F.xxhash64(F.lit("mix"), F.col("doc_id"))
     streams = totals_before(
@@ -79,28 +88,42 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
         ["turn"], "slice", ["order", "doc_id", "size"], F.col("size"), "start")
 
     by_turn = Window.orderBy("turn")
+    givers = sources.where("needed > 0").select("turn", "blocks", "needed")
     high = F.when(F.lead("turn").over(by_turn).isNull(), F.lit(1.0)).otherwise(
-        F.sum("target").over(by_turn) / F.lit(max(total, 1.0)))
-    spans = (sources.where("target > 0").withColumn("high", high)
+        F.sum("needed").over(by_turn) / F.lit(max(total, 1)))
+    spans = (givers.withColumn("high", high)
              .withColumn("low", F.coalesce(F.lag("high").over(by_turn), F.lit(0.0)))
              .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS)))))
-    slots = (docs.sparkSession.range(-(-int(total) // block_words)).withColumnRenamed("id", "slot")
+    slots = (docs.sparkSession.range(total).withColumnRenamed("id", "slot")
              .withColumn("point", (F.col("slot") + 0.5) * GOLDEN % 1.0)
              .withColumn("cell", F.floor(F.col("point") * CELLS))
              .join(spans, "cell").where("point >= low and point < high")
              .withColumn("slice", F.floor(F.col("slot") / SLICE))
-             .select("slot", "turn", "slice", F.ceil(F.col("source_size") / block_words).alias("blocks")))
-    schedule = stored(totals_before(slots, ["turn"], "slice", ["slot"], F.lit(1), "rank")
+             .select("slot", "turn", "slice", "blocks", "needed"))
+    ranked = stored(totals_before(slots, ["turn"], "slice", ["slot"], F.lit(1), "rank")
+                    .where("rank < needed").select("slot", "turn", "rank", "blocks"), "mix-slots")
+    short = (givers.join(ranked.groupBy("turn").agg(F.count("*").alias("have")), "turn", "left")
+             .withColumn("have", F.coalesce("have", F.lit(0))).where("have < needed")
+             .withColumn("rank", F.explode(F.sequence("have", F.col("needed") - 1)))
+             .withColumn("slot", total - 1 + F.row_number().over(Window.orderBy("rank", "turn"))))
+    schedule = stored(ranked.unionByName(short.select(F.col("slot").cast("long"), "turn", "rank", "blocks"))
                       .select("slot", "turn", (F.col("rank") % F.col("blocks")).alias("block"),
                               F.floor(F.col("rank") / F.col("blocks")).alias("pass"))
                       .where(F.col("pass") < most), "mix-schedule")
 
-    end = F.col("start") + F.col("size")
-    pieces = (streams.where("size > 0")
-              .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block_words),
-                                                        F.floor((end - 1) / block_words))))
-              .withColumn("words", F.least(end, (F.col("block") + 1) * block_words)
-                          - F.greatest(F.col("start"), F.col("block") * block_words)))
+    # The first blocks of a source have one word more than the others, where its words don't divide evenly.
+    small, longer = F.floor(F.col("source_size") / F.col("blocks")), F.col("source_size") % F.col("blocks")
+    edge = longer * (small + 1)
+
+    def block_of(word: Column) -> Column:
+        return F.when(word < edge, F.floor(word / (small + 1))).otherwise(longer + F.floor((word - edge) / small))
+
+    def first_word(block: Column) -> Column:
+        return block * small + F.least(block, longer)
+
+    end, block = F.col("start") + F.col("size"), F.col("block")
+    pieces = (streams.where("size > 0").withColumn("block", F.explode(F.sequence(block_of(F.col("start")), block_of(end - 1))))
+              .withColumn("words", F.least(end, first_word(block + 1)) - F.greatest(F.col("start"), first_word(block))))
     times = schedule.groupBy("turn", "block").agg(F.count("*").alias("times"))
     taken = (pieces.join(times, ["turn", "block"]).groupBy("turn", "start")
              .agg(F.sum(F.col("words") * F.col("times")).alias("taken")))

@@ -173,6 +173,20 @@ def test_mix_comes_near_its_targets(docs, texts):
     assert schedule.select("slot").distinct().count() == schedule.count()
 
 
+def test_small_sources_meet_their_targets(spark):
+    """With default blocks every source, down to one of a single word, gives its target to the nearest block."""
+    words = {"a": [20], "b": [65], "c": [1], "d": [3000, 1, 0], "e": [7] * 40, None: [900]}
+    rows = [(k, "w " * n, source) for k, (source, n) in enumerate((s, n) for s, sizes in words.items() for n in sizes)]
+    mixed, schedule = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    for source, sizes in words.items():
+        found = [r for r in mixed.collect() if r.source == source]
+        assert [r.size for r in sorted(found, key=lambda r: r.doc_id)] == sizes
+        assert all(r.taken <= 2 * r.size for r in found)
+        assert abs(sum(r.taken for r in found) - found[0].target) <= 1 + max(1, sum(sizes) / 64) / 2, source
+    slots = [r.slot for r in schedule.collect()]
+    assert len(slots) == len(set(slots))
+
+
 def test_word_scores(docs, texts):
     from pyspark.sql import functions as F
     import math
