@@ -36,7 +36,7 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                 F.length("plain").alias("length"), F.spark_partition_id().alias("run")), "digest-runs")
     key = ["digest", "check", "length"]
     tree = runs.select(*key, "run", F.lit(1).cast("long").alias("size"),
-                       F.struct("chars", (-F.col("doc_id")).alias("order")).alias("best"))
+                       F.struct(F.col("doc_id").isNotNull().alias("named"), "chars", (-F.col("doc_id")).alias("order")).alias("best"))
     left = (runs.agg(F.max("run")).first()[0] or 0) + 1
     while True:
         tree = (tree.withColumn("run", F.floor(F.col("run") / fan_in))

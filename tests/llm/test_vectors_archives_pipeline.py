@@ -76,3 +76,25 @@ def test_every_stage_keeps_the_columns_and_takes_effect(spark):
     packed = corpus_pipeline.STAGES[4][1](spark, docs, "")
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
     assert all(r.ids and len(r.ids) == r.length for r in packed.collect())
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    """Further columns may be named like those that the operators add."""
+    import corpus_pipeline
+    rows = [(k, " ".join(f"word{(k * 31 + j * j) % 97}x{k}" for j in range(80)), "en", "s", 0.25, k, "mine", None) for k in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, score double, size long, "
+                                       "lang_pred string, taken int")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, docs, "")
+        assert kept.schema.names == docs.schema.names
+        assert all((r.score, r.size, r.lang_pred, r.taken) == (0.25, r.doc_id, "mine", None) for r in kept.collect())
+    empty = docs.limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, "").isEmpty()
+
+
+def test_copies_keep_a_row_with_an_id(spark):
+    from mlcycle.llm.exact_dedup import exact_duplicates
+    docs = spark.createDataFrame([(None, "a  b"), (3, "a b"), (2, "ab"), (None, "c")], "doc_id long, text string")
+    assert {(r.doc_id, r.keep_id, r.kept) for r in exact_duplicates(docs).collect()} == {
+        (None, 3, False), (3, 3, True), (2, 3, False), (None, None, True)}
