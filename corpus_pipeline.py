@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 ``STAGES`` are applied in order; each gets what the one before kept.  All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``, whatever further columns it has.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject texts that are in no learned language: those without a letter and
     those that no language explains better than the others together."""
-    guessed = language_id.predict(docs, language_id.fit(docs))
-    return guessed.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.5)).select(*docs.columns)
+    guessed = language_id.predict(docs.select(F.struct("*").alias("doc"), "text"), language_id.fit(docs))
+    return guessed.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.5)).select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,15 +43,16 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A document that the mix takes twice appears twice.  The last document a
     source gives on a pass may be cut; its first words stay, joined by spaces."""
     taken = mixing.mix_sources(docs)[0].where("taken > 0").select("doc_id", "size", "taken")
-    words = F.least(F.col("size"), F.col("taken") - F.col("_pass") * F.col("size"))
-    cut = words < F.col("size")
-    start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), words.cast("int")), " ")
-    rows = (docs.join(taken, "doc_id")
-            .withColumn("_pass", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("taken") / F.col("size")) - 1)))
-            .withColumn("_cut", cut).withColumn("text", F.when(cut, start).otherwise(F.col("text"))))
+    rows = (docs.select(F.struct("*").alias("doc"), "doc_id").join(taken, "doc_id")
+            .withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("taken") / F.col("size")) - 1))))
+    words = F.least(F.col("size"), F.col("taken") - F.col("pass") * F.col("size"))
+    cut, text, doc = words < F.col("size"), F.col("doc.text"), F.col("doc")
+    start = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lit(1), words.cast("int")), " ")
+    rows = rows.withColumn("cut", cut).withColumn("doc", doc.withField("text", F.when(cut, start).otherwise(text)))
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("_cut"), F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return rows.select(*docs.columns)
+        length = F.when(F.col("cut"), F.length("doc.text").cast("long")).otherwise(F.col("doc.n_chars"))
+        rows = rows.withColumn("doc", doc.withField("n_chars", length))
+    return rows.select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
