@@ -76,3 +76,21 @@ def parse_landed_lines(lines: DataFrame, file_col: str = "file_name", line_no_co
     headers = lines.filter(F.col(line_no_col) == 1).select(file_col, _text(line_col).alias("_header"))
     data = lines.filter((F.col(line_no_col) > 1) & (F.trim(_text(line_col)) != "")).join(headers, file_col)
     return data.select(*keep, _parsed(_text(line_col), F.col("_header")).alias("_r")).select(*keep, "_r.*")
+
+
+def landed_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """CSV files as they land anywhere below ``folder``, as a stream of parsed rows.
+
+    Rows carry the micro-batch's time as ``ingest_ts`` and their file's address as
+    ``source_file``.  A file's header may stand in any order, so one task reads the
+    file whole: loaders should cut files below some hundred megabytes.  Larger ones
+    are for ``read_landed_csv``, which splits them."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("source_file"), F.split("value", "\r\n|\r|\n").alias("_lines"))
+    data = (files.select("source_file", F.col("_lines")[0].alias("_header"), F.posexplode("_lines").alias("_at", "_line"))
+            .filter((F.col("_at") > 0) & (F.trim("_line") != "")))
+    return (data.select(_parsed(F.col("_line"), F.col("_header")).alias("_r"), "source_file")
+            .select("_r.*", F.current_timestamp().alias("ingest_ts"), "source_file"))

@@ -6,11 +6,14 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from mlcycle.models.gbt import model_pipeline
 from mlcycle.models.rule import ThresholdModel
 from mlcycle.plans.features import sliding_window_backfill
 from mlcycle.sources.catalog import append_to_named_table, ensure_database
+from mlcycle.sources.landing import landed_file_stream
 from mlcycle.streaming.jobs import (read_table_stream, run_to_end, start_scoring, start_table_copy,
                                     start_window_features)
+from mlcycle.streaming.live import start_event_scoring
 
 
 @pytest.fixture
@@ -93,3 +96,30 @@ def test_scoring_a_stream_equals_scoring_the_table(spark, tiny_dir, database):
         stream, model, columns, target, available_now=True))
     want = model.transform(log).select(*columns)
     assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
+
+
+def test_landed_events_are_scored_once_with_their_features(spark, database, tmp_path):
+    # Made-up files: headers in two orders, a quoted comma, a blank line, a bad amount, one line twice.
+    files = [["customer_id,event_ts,amount,region,label\nA,2025-01-02T00:00:00,5,\"E,U\",1\n\nB,2025-01-02T00:00:00,x,NA,0\n"],
+             ["region,label,event_ts,customer_id\r\nEU,1,2025-01-05T00:00:00,A\r\nEU,1,2025-01-05T00:00:00,A\r\n",
+              "customer_id,event_ts\n"]]
+    at = "cast({} as timestamp)".format
+    features = spark.sql(f"""select * from values ('A', {at("'2025-01-01'")}, 2L, 10.0D), ('A', {at("'2025-01-05'")}, null, double('nan')),
+                             ('B', {at("'2025-01-03'")}, 9L, 9.0D) t(customer_id, feature_ts, event_count_30d, avg_amount_30d)""")
+    profiles = spark.createDataFrame([("A", "FR")], "customer_id string, country string")
+    train = spark.createDataFrame([(k % 5, float(k % 7), "EU", float(k % 5 > 2)) for k in range(60)],
+                                  "event_count_30d long, avg_amount_30d double, region string, label double")
+    model = model_pipeline(max_depth=2).fit(train)
+    bronze, log = f"{database}.bronze", f"{database}.scores"
+    for arrival, texts in enumerate([*files, []]):
+        for k, text in enumerate(texts):
+            (tmp_path / f"{arrival}-{k}.csv").write_text(text, newline="")
+        run_to_end(start_table_copy(landed_file_stream(spark, str(tmp_path)), bronze, available_now=True))
+        run_to_end(start_event_scoring(read_table_stream(spark, bronze), features, profiles, model, log, available_now=True))
+    rows = spark.table(log).selectExpr("customer_id", "day(event_ts)", "region", "country", "day(feature_ts)", "event_count_30d",
+                                       "avg_amount_30d", "probability_1", "prediction").collect()
+    assert sorted(tuple(r)[:7] for r in rows if r.customer_id == "A") == [
+        ("A", 2, "E,U", "FR", 1, 2, 10.0), ("A", 5, "EU", "FR", 5, 0, 0.0), ("A", 5, "EU", "FR", 5, 0, 0.0)]
+    assert [tuple(r)[:7] for r in rows if r.customer_id == "B"] == [("B", 2, "NA", None, None, 0, 0.0)]
+    assert all(r.prediction == float(r.probability_1 > 0.5) for r in rows)
+    assert spark.table(bronze).filter("customer_id = 'B' and amount is null").count() == 1
