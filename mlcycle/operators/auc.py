@@ -15,10 +15,11 @@ from mlcycle.functions.columns import is_finite
 from mlcycle.operators.ranking import bucket_of, levels, null_safe_join, quantile_sketches, running_totals
 
 
-def _score_counts(scored: DataFrame, group_cols: list[str], score: str, label: str) -> DataFrame:
+def _score_counts(scored: DataFrame, group_cols: list[str], score: str, label: str, weight: str | None = None) -> DataFrame:
     rows = scored.filter(F.col(label).isNotNull() & is_finite(score))
+    times = F.col(weight).cast("long") if weight else F.lit(1)
     return rows.groupBy(*group_cols, F.col(score).cast("double").alias("_s")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+        *[F.sum(F.when(F.col(label) == value, times).otherwise(0)).alias(name) for value, name in ((1, "pos"), (0, "neg"))])
 
 
 def _auc_from_running(run: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -32,10 +33,12 @@ def _auc_from_running(run: DataFrame, group_cols: list[str]) -> DataFrame:
                              F.col("_num") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"))
 
 
-def exact_auc(scored: DataFrame, group_cols: list[str], score: str = "score", label: str = "label") -> DataFrame:
+def exact_auc(scored: DataFrame, group_cols: list[str], score: str = "score", label: str = "label",
+              weight: str | None = None) -> DataFrame:
     """Exact AUC per group over rows with a label and a finite score:
-    ``n_pos``, ``n_neg``, ``auc`` (NULL when a class is missing)."""
-    counts = _score_counts(scored, group_cols, score, label)
+    ``n_pos``, ``n_neg``, ``auc`` (NULL when a class is missing).  ``weight``
+    names a column that tells how many equal rows a row stands for."""
+    counts = _score_counts(scored, group_cols, score, label, weight)
     run = running_totals(counts, group_cols, "_s", ["neg"])
     return _auc_from_running(run, group_cols)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mlcycle.models.gbt import model_pipeline, positive_probability
+from mlcycle.models.gbt import LEVELS, classifier, encoded, model_pipeline, positive_probability
 from mlcycle.plans import training
 
 
@@ -80,3 +80,27 @@ def test_sampled_trials_name_their_best(spark, tiny_dir):
     found = training.sampled_search(spark, tiny_dir, n_trials=2).collect()
     best, = [t for t in found if t.is_best]
     assert len(found) == 2 and best.objective_score == max(t.objective_score for t in found)
+
+
+def test_trees_read_a_table_that_does_not_grow_with_the_rows(spark):
+    def model_input(n):
+        return spark.range(n).select(
+            (F.col("id") % 900).alias("event_count_30d"), (F.xxhash64("id") % 100_000 / 7).alias("avg_amount_30d"),
+            F.when(F.col("id") % 3 > 0, F.concat(F.lit("r"), F.col("id") % 3)).alias("region"),
+            (F.xxhash64("id", F.lit(1)) % 3 == 0).cast("double").alias("label"))
+
+    for n in (20_000, 60_000):
+        _, (vectors,) = encoded(model_input(n))
+        assert vectors.agg(F.sum("weight")).first()[0] == n
+        assert vectors.count() <= LEVELS * LEVELS * 3 * 2
+
+
+def test_rows_in_a_leaf_are_counted_one_by_one(spark):
+    """Five rows of one kind fill a leaf of at least five rows, four do not."""
+    for few, splits in ((5, True), (4, False)):
+        rows = spark.range(40).select(
+            (F.col("id") < few).cast("long").alias("event_count_30d"), F.lit(1.0).alias("avg_amount_30d"),
+            F.lit("r").alias("region"), (F.col("id") < few).cast("double").alias("label"))
+        encoding, (vectors,) = encoded(rows)
+        trees = classifier(max_depth=3, min_rows=5, n_rows=40).fit(vectors)
+        assert (trees.trees[0].numNodes > 1) == splits
