@@ -23,9 +23,12 @@ CSV_EXPORT_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write headed UTF-8 CSV files with ISO microsecond times."""
-    df.write.options(**CSV_EXPORT_OPTIONS).mode("error").csv(path)
+def export_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write headed UTF-8 CSV files with ISO microsecond times.
+
+    Cells may hold line breaks, so a reader takes each file whole; files of at
+    most ``rows_per_file`` rows keep its tasks small."""
+    df.write.options(**CSV_EXPORT_OPTIONS).option("maxRecordsPerFile", rows_per_file).mode("error").csv(path)
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from mlcycle.plans import drift, features, ingest, monitor, training
+from mlcycle.sources.export import export_csv, read_exported_csv
 from test_table_results import CUT, FEATURES, distances, finite, histories, newest, same, table
 
 
@@ -130,3 +131,12 @@ def test_model_inputs(spark, folder):
                 *[float(r["region"] == region) for region in regions]] for r in rows]
     found = training.assemble_model_features(spark, folder).toArrow().to_pylist()
     assert Counter(map(rounded, vectors)) == Counter(rounded([*list(r.values())[:3], *r["features"]]) for r in found)
+
+
+def test_no_exported_file_holds_more_rows_than_allowed(spark, tmp_path):
+    rows = spark.range(25, numPartitions=1).selectExpr("id", "concat('line\\n', id) AS text")
+    export_csv(rows, str(tmp_path / "csv"), rows_per_file=10)
+    back = read_exported_csv(spark, str(tmp_path / "csv"), rows.schema)
+    assert sorted(map(tuple, back.collect())) == [(k, f"line\n{k}") for k in range(25)]
+    sizes = back.groupBy("_metadata.file_path").count().select("count").collect()
+    assert sorted(n for n, in sizes) == [5, 10, 10]
