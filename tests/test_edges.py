@@ -103,3 +103,14 @@ def test_any_number_of_rule_candidates(spark):
         return sum(pairs) / len(pairs)
 
     assert all(r.n_rows == 6 and r.auc == pytest.approx(auc(r.threshold)) for r in found)
+
+
+def test_windows_across_midnight_are_whole_and_tasks_stay_small(spark):
+    from mlcycle.operators.features import sliding_window_counts, sliding_window_history
+    events = spark.range(2_000).selectExpr(
+        "if(id % 5 = 0, NULL, concat('c', id % 3)) AS customer_id", "double(id) AS amount",
+        "if(id % 97 = 0, NULL, timestamp_seconds(1740787200 + (id - 1000) * 61)) AS event_ts")
+    found = sliding_window_history(events, rows_per_task=50)
+    assert found.rdd.getNumPartitions() == 40
+    order = lambda df: sorted(map(str, df.collect()))
+    assert order(found) == order(sliding_window_counts(events))
