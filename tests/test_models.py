@@ -104,3 +104,16 @@ def test_rows_in_a_leaf_are_counted_one_by_one(spark):
         encoding, (vectors,) = encoded(rows)
         trees = classifier(max_depth=3, min_rows=5, n_rows=40).fit(vectors)
         assert (trees.trees[0].numNodes > 1) == splits
+
+
+def test_weighted_rows_give_the_trees_that_all_rows_give(spark):
+    """MLlib reads all of so few rows for its split points, so both fits must agree."""
+    rows = spark.range(3_000).select(
+        F.floor(F.sqrt(F.col("id") % 1_000)).alias("event_count_30d"),
+        F.when(F.col("id") % 4 > 0, F.xxhash64("id") % 1_000 / 7).otherwise(0.0).alias("avg_amount_30d"),
+        F.lit("r").alias("region"), (F.xxhash64("id", F.lit(1)) % 3 == 0).cast("double").alias("label"))
+    encoding, (vectors,) = encoded(rows)
+    every = encoding.transform(rows).withColumn("weight", F.lit(1.0)).cache()
+    ours, plain = classifier(), classifier().setFeaturesCol("features").setMaxBins(32)
+    a, b = (auc(positive_probability(trees.transform(every))) for trees in (ours.fit(vectors), plain.fit(every)))
+    assert a == pytest.approx(b, abs=1e-9)
