@@ -170,7 +170,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Two documents link when their sets' Jaccard similarity reaches ``percent``;
     no such pair is missed.  Equal sets are treated as one.  Similar sets share
     a tenth of their size among their rarest shingles, so sets that share fewer
-    with all others together cannot link.  Lists of the remaining sets by
+    with all others together cannot link.  Of what a remaining set shares, its most
+    shared shingles are left out, so that a common phrase does not tie
+    unlike texts together.  The lists of the others by
     shingle give families, and a search task gets some whole families, or a
     pair of blocks of a large one.  What counts as rare follows
     from repeated shingles counted over all documents; it changes the work, not
@@ -194,11 +196,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     lists = (rows.select("text").mapInArrow(_rare_shingles(words, percent, common), "node long, owner long")
              .repartition("node").sortWithinPartitions("node", "owner"))
     shared = stored(lists.mapInArrow(met(True), "owner long, node long"), "shared-shingles")
+    # Of the shingles that similar sets share here, at least ``least``, the rarest one is never among a set's most shared.
     least = F.expr(f"ceil({percent} * n_shingles / 100) div 10") + 1
-    social = (shared.groupBy("owner").agg(F.count("*").alias("times"))
-              .join(sets.groupBy(F.col("key").alias("owner")).agg(F.first("n_shingles").alias("n_shingles")), "owner")
-              .where(F.col("times") >= least).select("owner"))
-    stars = shared.join(social, "owner").select(F.col("owner").alias("a"), F.min("owner").over(
+    sizes = sets.groupBy(F.col("key").alias("owner")).agg(F.first("n_shingles").alias("n_shingles"))
+    most_shared_first = Window.partitionBy("owner").orderBy(F.desc("times"), "node")
+    rarest = (shared.withColumn("times", F.count("*").over(Window.partitionBy("node"))).join(sizes, "owner")
+              .withColumn("place", F.dense_rank().over(most_shared_first)).where(F.col("place") >= least))
+    stars = rarest.select(F.col("owner").alias("a"), F.min("owner").over(
         Window.partitionBy("node")).alias("b")).where("a != b").distinct()
     families = connected_components(stars).withColumnRenamed("component", "family")
     one = (sets.join(families.withColumnRenamed("node", "key"), "key").groupBy("key", "family")

@@ -85,6 +85,20 @@ def test_a_large_family_is_searched_in_blocks(docs, monkeypatch):
     assert sorted(map(tuple, shingle_join.near_duplicates(docs).collect())) == want
 
 
+def test_a_common_phrase_does_not_join_families(spark, monkeypatch):
+    """Pairs share a passage, and all texts a phrase: only the pairs are searched for similar sets."""
+    def words(name, n):
+        return [f"{name}{k}" for k in range(n)]
+
+    rows = [(k, " ".join(words("phrase", 16) + words(f"pair{k // 2}_", 60) + words(f"own{k}_", 40))) for k in range(24)]
+    graphs, components = [], shingle_join.connected_components
+    monkeypatch.setattr(shingle_join, "connected_components", lambda edges: graphs.append(components(edges)) or graphs[-1])
+    monkeypatch.setattr(shingle_join, "MOST_REPEATED", 0)  # as in a corpus with far more repeated shingles than tasks can hold
+    found = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.doc_id == r.component_id for r in found)
+    assert sorted(r["count"] for r in graphs[0].groupBy("component").count().collect()) == [2] * 12
+
+
 def test_repeated_passages(docs, texts):
     seen, want = set(), {}
     for k, t in enumerate(texts):
