@@ -208,16 +208,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     one = (sets.join(families.withColumnRenamed("node", "key"), "key").groupBy("key", "family")
            .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
     members = stored(one, "family-members")
-    bodies = stored(rows.join(sent_if_small(members.select("doc_id", "key", "family")), "doc_id").select("family", "key", "text")
-                    .mapInArrow(_sets(words), "family long, key long, shingles binary"), "family-sets")
+    bodies = (rows.join(sent_if_small(members.select("doc_id", "key", "family")), "doc_id").select("family", "key", "text")
+              .mapInArrow(_sets(words), "family long, key long, shingles binary"))
 
     total, = members.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
-    blocks = (members.groupBy("family").agg(F.sum("n_shingles").alias("size"))
-              .select("family", F.ceil(F.col("size") / BLOCK).alias("blocks")))
+    # At most one family in every ``BLOCK`` shingles is large, so these fit into every task.
+    large = (members.groupBy("family").agg(F.sum("n_shingles").alias("size")).where(F.col("size") > BLOCK)
+             .select("family", F.ceil(F.col("size") / BLOCK).alias("blocks")))
     block = F.pmod(F.xxhash64("key"), F.col("blocks"))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
         F.least(other, F.col("block")).alias("i"), F.greatest(other, F.col("block")).alias("j")))
-    tasks = (bodies.join(blocks, "family").withColumn("block", block)
+    tasks = (bodies.join(F.broadcast(large), "family", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+             .withColumn("block", block)
              .withColumn("bin", F.when(F.col("blocks") > 1, F.col("family"))
                          .otherwise(F.pmod(F.xxhash64("family"), F.lit(2 * total // BLOCK + 1))))
              .withColumn("pair", F.explode(pairs)))
