@@ -107,11 +107,12 @@ class ContextTrees:
     def states(self) -> np.ndarray:
         """The state of every possible three-byte history; built once per worker."""
         if self._states is None:
-            states, first = np.zeros(1 << 8 * ORDER, np.int32), 0
+            kind = np.min_scalar_type(sum(len(contexts) for _, contexts in self.contexts))
+            states, first = np.zeros(1 << 8 * ORDER, kind), 0
             for order, contexts in self.contexts:
                 if order:
                     by_suffix = states.reshape(-1, 1 << 8 * order)
-                    by_suffix[:, contexts] = first + np.arange(len(contexts), dtype=np.int32)
+                    by_suffix[:, contexts] = first + np.arange(len(contexts))
                 first += len(contexts)
             self._states = states
         return self._states
@@ -127,7 +128,7 @@ class ContextTrees:
         data, history, starts = _joined(bodies)
         filled = np.flatnonzero(np.diff(starts))
         if len(filled):
-            cells = self.states[history] * 256 + data
+            cells = self.states[history].astype(np.int32) * 256 + data
             for k, bits in enumerate(self.bits):
                 out[filled, k] = np.add.reduceat(bits[cells], starts[filled], dtype=np.float64)
         return out
@@ -169,13 +170,17 @@ def predict(docs: DataFrame, trees: ContextTrees, text: str = "text") -> DataFra
     @F.pandas_udf("lang_pred string, score double, bits_per_byte double")
     def guess(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            bodies = [(t or "").lower().encode() for t in texts]
-            bits = model.value.code_lengths(bodies)
+            parts, sizes = [], []
+            for first in range(0, max(len(texts), 1), 500):  # never a second copy of the whole batch
+                bodies = [(t or "").lower().encode() for t in texts.iloc[first:first + 500]]
+                parts.append(model.value.code_lengths(bodies))
+                sizes += map(len, bodies)
+            bits = np.concatenate(parts)
             best = bits.argmin(1)
             least = bits[np.arange(len(best)), best]
             yield pd.DataFrame({"lang_pred": np.array(model.value.languages, object)[best],
                                 "score": 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(1),
-                                "bits_per_byte": least / np.maximum([len(b) for b in bodies], 1)})
+                                "bits_per_byte": least / np.maximum(sizes, 1)})
 
     worded = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     if not trees.languages:

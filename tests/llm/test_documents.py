@@ -283,3 +283,9 @@ def test_empty_tables_give_empty_results(empty):
 def test_repeated_and_missing_ids_keep_their_rows(repeated):
     for found in run_all(repeated):
         assert found.count() == 3
+
+
+def test_language_states_take_two_bytes_each(spark):
+    docs = spark.createDataFrame([(k, "en" if k % 2 else "de", "the quick fox" if k % 2 else "der flinke Fuchs")
+                                  for k in range(100)], "doc_id long, lang string, text string")
+    assert language_id.fit(docs).states.itemsize <= 2
