@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -117,3 +118,25 @@ def test_weighted_rows_give_the_trees_that_all_rows_give(spark):
     ours, plain = classifier(), classifier().setFeaturesCol("features").setMaxBins(32)
     a, b = (auc(positive_probability(trees.transform(every))) for trees in (ours.fit(vectors), plain.fit(every)))
     assert a == pytest.approx(b, abs=1e-9)
+
+
+def test_scoring_builds_the_model_input_once(spark, tmp_path, monkeypatch):
+    # Made-up events: ten customers whose large amounts are labelled 1.
+    start = datetime(2025, 1, 1)
+    events = [(f"c{k % 10}", start + timedelta(hours=5 * k), float(k * 37 % 200), "EU" if k % 3 else "US",
+               int(k * 37 % 200 > 135)) for k in range(200)]
+    spark.createDataFrame(events, "customer_id string, event_ts timestamp, amount double, region string, label int") \
+        .write.parquet(str(tmp_path / "bronze_events.parquet"))
+    spark.createDataFrame([("c1", "DE")], "customer_id string, country string") \
+        .write.parquet(str(tmp_path / "customer_profiles.parquet"))
+    built, build = [], training.pit_training_set
+    monkeypatch.setattr(training, "pit_training_set", lambda *where: built.append(where) or build(*where))
+    assert training.score_and_log_batch(spark, str(tmp_path)).count() == 200
+    assert len(built) == 1
+
+
+def test_a_small_training_table_is_one_task(spark):
+    rows = spark.range(2000).selectExpr("id % 97 event_count_30d", "double(id) avg_amount_30d",
+                                        "concat('r', id % 50) region", "double(id % 2) label").repartition(40)
+    _, (vectors,) = encoded(rows)
+    assert vectors.rdd.getNumPartitions() == 1
