@@ -1,6 +1,7 @@
 """Training, evaluation and scoring with the boosted trees, over whole tables."""
 
 import os
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mlcycle.models.gbt import LEVELS, classifier, encoded, model_pipeline, positive_probability
 from mlcycle.plans import training
+from mlcycle.plans.features import training_set
 
 
 @pytest.fixture(scope="module")
@@ -140,3 +142,10 @@ def test_a_small_training_table_is_one_task(spark):
                                         "concat('r', id % 50) region", "double(id % 2) label").repartition(40)
     _, (vectors,) = encoded(rows)
     assert vectors.rdd.getNumPartitions() == 1
+
+
+def test_the_training_set_compares_hashes_before_names(spark, tiny_dir):
+    events = spark.read.parquet(os.path.join(tiny_dir, "bronze_events.parquet"))
+    plan = training_set(events)._jdf.queryExecution().executedPlan().toString()
+    first_keys = re.findall(r"Sort \[(\w+)#", plan)
+    assert first_keys and "customer_id" not in first_keys
