Sliced drift: count single values only where they can matter

Symptom: sliced_drift spilled 1474 MB to disk on a 385 MB inference log.
Evidence: Nearly all scores and amounts are distinct, so counting them per value kept whole samples in hash tables (692 MB of spill), and each row was then copied to its slices and sorted there (782 MB).
Fix: Values are first counted in a thousand steps per feature and slice. The counts up to each step bound the KS distance inside it, so single values are counted and sorted only in steps that can hold the distance or where a PSI bin ends. Results stay exact.
Effect: at 1 GB of input CPU 749 -> 515 s, shuffle 2.10 -> 0.90 GB, spill 0.21 -> 0.00 GB, read 0.52 -> 0.89 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 772 -> 303 MB; at 6 GB of input CPU 1766 -> 1477 s, shuffle 7.52 -> 3.95 GB, spill 0.40 -> 0.00 GB, read 2.35 -> 5.02 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 701 -> 535 s, shuffle 2.11 -> 0.91 GB, spill 0.20 -> 0.00 GB, read 0.53 -> 0.89 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 772 -> 303 MB.

@@ -25,6 +25,7 @@ SIDE = "_side"
 VALUE = "x"
 N = "_n"     # how often a value occurs on its side
 SHARE_FLOOR = 1e-8  # smallest share a PSI bin may take, so empty bins stay finite
+CELLS = 1000  # steps in which sliced metrics first count a feature's values
 
 
 def samples_from(df: DataFrame, value: Column, is_current: Column, groups: dict[str, Column] | None = None) -> DataFrame:
@@ -217,10 +218,13 @@ def sliced_metrics(rows: DataFrame, features: list[str], slices: list[str], is_c
                    bins: int = 10) -> DataFrame:
     """KS and PSI of several columns, over all rows and within each value of each slice column.
 
-    The rows are counted once, per feature, value and combination of slice
-    values.  Spark partitions these counts by range of value.  Inside a range
-    they are rolled up to every slice, and what the slice has in earlier
-    ranges is added as an offset, so one stored table serves all slices.
+    The values are first only counted in ``CELLS`` steps.  A slice's counts up
+    to the end of each step give its gap there, and bound the gap inside the
+    step.  Only where that bound exceeds the largest gap found, or where a bin
+    of the PSI ends, are single values counted, so few of them are shuffled or
+    sorted.  The steps are equal between a feature's outer percentiles.  However
+    the values are spread, the results are exact; values huddled in a few steps
+    only cost more.
 
     Returns ``feature_name``, ``slice_column`` (NULL for all rows), ``slice_value``,
     ``n_baseline``, ``n_current``, ``ks`` and ``psi``.  A slice whose values are all
@@ -232,40 +236,63 @@ def sliced_metrics(rows: DataFrame, features: list[str], slices: list[str], is_c
             .select(is_current.cast("int").alias(SIDE), *[F.col(s).cast("string").alias(n) for s, n in zip(slices, names)],
                     F.explode(pairs).alias("_f"))
             .select(SIDE, *names, "_f.feature_name", F.when(is_finite(F.col(f"_f.{VALUE}")), F.col(f"_f.{VALUE}")).alias(VALUE)))
-    known = F.col(VALUE).isNotNull()
-    counts = long.groupBy("feature_name", VALUE, *names).agg(
-        F.count_if(known & (F.col(SIDE) == 0)).alias("nb"), F.count_if(known & (F.col(SIDE) == 1)).alias("nc"))
-    ranged = saved(counts.repartitionByRange("feature_name", VALUE).withColumn("_range", F.spark_partition_id()), "value-ranges")
-    slice_of = F.filter(F.array(
+    # Saved, as both readings of the log must cut it into the same steps.
+    spread = saved(long.groupBy("feature_name").agg(F.percentile_approx(VALUE, [0.01, 0.99]).alias("_p")), "value-spread")
+    low, high = F.col("_p")[0], F.col("_p")[1]
+    step = F.when(high > low, F.least(F.greatest(F.floor((F.col(VALUE) - low) / (high - low) * CELLS), F.lit(-1)), F.lit(CELLS)))
+    long = (long.join(spread, "feature_name", "left")
+            .withColumn("_cell", step.otherwise(F.signum(F.col(VALUE) - low)).cast("int")).drop("_p"))
+    slice_of = F.array(
         F.struct(F.lit(None).cast("string").alias("slice_column"), F.lit(None).cast("string").alias("slice_value")),
-        *[F.struct(F.lit(s).alias("slice_column"), F.col(n).alias("slice_value")) for s, n in zip(slices, names)]),
-        lambda s: s["slice_column"].isNull() | s["slice_value"].isNotNull())
+        *[F.struct(F.lit(s).alias("slice_column"), F.col(n).alias("slice_value")) for s, n in zip(slices, names)])
+
+    def by_slice(df: DataFrame) -> DataFrame:
+        return (df.withColumn("_s", F.explode(slice_of)).select("*", "_s.*").drop("_s", *names)
+                .filter(F.col("slice_column").isNull() | F.col("slice_value").isNotNull()))
 
-    def by_slice(counts: DataFrame) -> DataFrame:
-        return counts.withColumn("_s", F.explode(slice_of)).select("feature_name", "_range", "_s.*", VALUE, "nb", "nc")
+    known = F.col(VALUE).isNotNull()
+    sizes = [F.count_if(known & (F.col(SIDE) == side)).alias(n) for side, n in ((0, "nb"), (1, "nc"))]
+    in_baseline = F.when(F.col(SIDE) == 0, F.col(VALUE))
+    extremes = {"first": F.min(VALUE), "last": F.max(VALUE), "lo": F.min(in_baseline), "hi": F.max(in_baseline)}
+    coarse = long.groupBy("feature_name", "_cell", *names).agg(*sizes, *[c.alias(n) for n, c in extremes.items()])
 
     keys = ["feature_name", "slice_column", "slice_value"]
     whole = Window.partitionBy(*keys)
-    before = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    in_baseline = F.when(F.col("nb") > 0, F.col(VALUE))
-    stats = (by_slice(ranged).groupBy(*keys, "_range")
-             .agg(F.sum("nb").alias("b"), F.sum("nc").alias("c"), F.min(in_baseline).alias("lo"), F.max(in_baseline).alias("hi"))
-             .select(*keys, "_range", F.coalesce(F.sum("b").over(before), F.lit(0)).alias("before_b"),
-                     F.coalesce(F.sum("c").over(before), F.lit(0)).alias("before_c"),
-                     F.sum("b").over(whole).alias("n_baseline"), F.sum("c").over(whole).alias("n_current"),
-                     F.min("lo").over(whole).alias("lo"), F.max("hi").over(whole).alias("hi")))
-
-    upto = Window.partitionBy("_range", *keys).orderBy(VALUE).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = whole.orderBy("_cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nb, nc = F.col("n_baseline"), F.col("n_current")
-    gap = F.abs((F.col("before_b") + F.sum("nb").over(upto)) / nb - (F.col("before_c") + F.sum("nc").over(upto)) / nc)
+
+    def when_both(value: Column) -> Column:
+        return F.when((nb > 0) & (nc > 0), value)
+
+    def bin_of(value: str) -> Column:
+        return _bin_expr(F.col(value), F.col("lo"), F.col("hi"), bins)
+
+    inside = F.greatest(F.col("upto_b") / nb - (F.col("upto_c") - F.col("nc")) / nc,
+                        F.col("upto_c") / nc - (F.col("upto_b") - F.col("nb")) / nb)
+    cells = (by_slice(coarse).groupBy(*keys, "_cell")
+             .agg(F.sum("nb").alias("nb"), F.sum("nc").alias("nc"), F.min("first").alias("first"), F.max("last").alias("last"),
+                  F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+             .select(*keys, "_cell", "nb", "nc", "first", "last", F.min("lo").over(whole).alias("lo"), F.max("hi").over(whole).alias("hi"),
+                     F.sum("nb").over(upto).alias("upto_b"), F.sum("nc").over(upto).alias("upto_c"),
+                     F.sum("nb").over(whole).alias("n_baseline"), F.sum("nc").over(whole).alias("n_current"))
+             .withColumn("gap", when_both(F.abs(F.col("upto_b") / nb - F.col("upto_c") / nc)))
+             .withColumn("_open", (F.col("first") < F.col("last")) & when_both(
+                 (inside > F.max("gap").over(whole)) | (bin_of("first") != bin_of("last")))))
+    cells = saved(cells.withColumn("_open", F.coalesce("_open", F.lit(False))), "value-steps")
+
+    # Saved by themselves, the open steps are seen to be few and can be sent to all tasks.
+    opened = saved(cells.filter("_open").select(
+        *keys, "_cell", (F.col("upto_b") - F.col("nb")).alias("before_b"), (F.col("upto_c") - F.col("nc")).alias("before_c"),
+        "n_baseline", "n_current", "lo", "hi"), "open-steps")
+    at = [*keys, "_cell"]
+    counts = null_safe_join(by_slice(long), opened.select(*at), at).groupBy(*at, VALUE).agg(*sizes)
+    values = (null_safe_join(running_totals(counts, at, VALUE, ["nb", "nc"]), opened, at)
+              .withColumn("gap", F.abs((F.col("before_b") + F.col("cum_nb")) / nb - (F.col("before_c") + F.col("cum_nc")) / nc)))
     keys += ["n_baseline", "n_current", "lo", "hi"]
-    # A left join, as only its right side, the few range totals, can then be sent to all tasks.
-    by_bin = (null_safe_join(by_slice(ranged.repartition("feature_name", "_range")), stats, [*keys[:3], "_range"], "left")
-              .select(*keys, "nb", "nc", F.when((nb > 0) & (nc > 0), gap).alias("gap"),
-                      _bin_expr(F.col(VALUE), F.col("lo"), F.col("hi"), bins).alias("bin"))
-              .groupBy(*keys, "bin").agg(F.max("gap").alias("gap"), F.sum("nb").alias("nb"), F.sum("nc").alias("nc")))
+    parts = (cells.filter("not _open").select(*keys, "nb", "nc", "gap", bin_of("first").alias("bin"))
+             .unionByName(values.select(*keys, "nb", "nc", "gap", bin_of(VALUE).alias("bin"))))
     totals = [F.array(*[F.sum(F.when(F.col("bin") == i, F.col(n)).otherwise(0)) for i in range(bins)]).alias(f"_{n}") for n in ("nb", "nc")]
-    out = by_bin.groupBy(*keys).agg(F.max("gap").alias("ks"), *totals)
+    out = parts.groupBy(*keys).agg(F.max("gap").alias("ks"), *totals)
     return out.select("feature_name", "slice_column", "slice_value", "n_baseline", "n_current", "ks", psi_from_counts(
         F.col("_nb"), F.col("_nc"), F.col("n_baseline"), F.col("n_current"), F.col("lo"), F.col("hi")).alias("psi"))
 

@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import Row
 
 from mlcycle.models import gbt
 from mlcycle.models.search import sample_configs, spread_trials
+from mlcycle.operators import drift as drift_operators
 from mlcycle.operators.auc import binned_auc, exact_auc
 from mlcycle.plans import drift, monitor
 
@@ -114,3 +116,47 @@ def test_windows_across_midnight_are_whole_and_tasks_stay_small(spark):
     assert found.rdd.getNumPartitions() == 40
     order = lambda df: sorted(map(str, df.collect()))
     assert order(found) == order(sliding_window_counts(events))
+
+
+def brute_force_drift(before, after):
+    """KS and PSI of two samples from their definitions."""
+    at = np.unique(np.concatenate([before, after]))
+    share = [np.searchsorted(np.sort(x), at, "right") / len(x) for x in (before, after)]
+    low, high = before.min(), before.max()
+    if low == high:
+        return np.abs(share[0] - share[1]).max(), 0.0
+    p, q = (np.maximum(np.bincount(np.clip(np.floor((x - low) / ((high - low) / 10)), 0, 9).astype(int), minlength=10) / len(x), 1e-8)
+            for x in (before, after))
+    return np.abs(share[0] - share[1]).max(), ((q - p) * np.log(q / p)).sum()
+
+
+def test_sliced_metrics_count_few_single_values(spark, monkeypatch):
+    draw, n = np.random.default_rng(6), 20_000
+    side = draw.random(n) < 0.4
+    columns = {"even": draw.normal(size=n) + 0.2 * side, "outliers": np.where(draw.random(n) < 0.005, 1e12, draw.normal(size=n)),
+               "huddled": np.where(draw.random(n) < 0.9, 5 + 1e-9 * draw.random(n), 1e6 * draw.random(n)),
+               "few": draw.integers(0, 3, n).astype(float), "constant": np.full(n, 7.0)}
+    place = draw.choice(["a", "b", "late"], n, p=[0.7, 0.2, 0.1])
+    side |= place == "late"
+    rows = [(bool(s), None if k % 50 == 0 else str(p), *(None if k % 31 == 0 else float("nan") if k % 37 == 0 else float(x) for x in v))
+            for k, (s, p, *v) in enumerate(zip(side, place, *columns.values()))]
+    rows += [(True, "missing", *[None] * len(columns)), (None, "a", *[1e15] * len(columns))]
+    log = spark.createDataFrame(rows, f"current boolean, place string, {', '.join(f'{c} double' for c in columns)}")
+    single, totals = [], drift_operators.running_totals
+    monkeypatch.setattr(drift_operators, "running_totals", lambda counts, *rest: single.append(counts.count()) or totals(counts, *rest))
+    found = {(r.feature_name, r.slice_value): r for r in
+             drift_operators.sliced_metrics(log, list(columns), ["place"], log.current).collect()}
+    assert len(found) == 5 * len(columns)
+    index = np.arange(n)
+    there, named = (index % 31 != 0) & (index % 37 != 0), index % 50 != 0
+    for (name, value), r in found.items():
+        rows_of = there & ((named & (place == value)) if value else True)
+        before, after = columns[name][rows_of & ~side], columns[name][rows_of & side]
+        assert (r.n_baseline, r.n_current) == (len(before), len(after))
+        if len(before) and len(after):
+            ks, psi = brute_force_drift(before, after)
+            assert r.ks == pytest.approx(ks, abs=1e-12) and r.psi == pytest.approx(psi, abs=1e-9)
+        else:
+            assert r.ks is None and r.psi is None
+    # Each value stands in two slices.  Those huddled in one step are counted singly, of the others a few.
+    assert len(single) == 1 and single[0] < 1.2 * 2 * n
