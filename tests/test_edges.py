@@ -60,6 +60,26 @@ def test_a_day_without_values_keeps_its_alert_row(spark, tmp_path):
         (day.date(), "ks", None, None, False), (day.date(), "psi", "NA", None, False)]
 
 
+def test_monitoring_counts_few_single_values(spark, tmp_path, monkeypatch):
+    draw, n = np.random.default_rng(8), 20_000
+    score, current = draw.random(n), np.arange(n) % 2 == 1
+    spark.createDataFrame([(float(s), 40 * int(c)) for s, c in zip(score, current)], "score double, day int").selectExpr(
+        "timestamp'2025-02-01 00:00:00' + make_interval(0, 0, 0, day) scored_ts", "'NA' region", "'FR' country", "score",
+        "if(score > 0.5, 1.0D, 0.0D) prediction", "1 label").write.parquet(str(tmp_path / "inference_log.parquet"))
+    checks = [(f, m, s, 0.5) for f in ("score", "prediction") for m in ("ks", "psi") for s in (None, "region")]
+    spark.createDataFrame(checks, "feature_name string, metric_name string, slice_column string, threshold double").write.parquet(
+        str(tmp_path / "drift_thresholds.parquet"))
+    single, totals = [], drift_operators.running_totals
+    monkeypatch.setattr(drift_operators, "running_totals", lambda counts, *rest: single.append(counts.count()) or totals(counts, *rest))
+    found = monitor.monitor_inference_log(spark, str(tmp_path)).collect()
+    assert len(found) == len(checks) and not any(r.is_alert for r in found)
+    for name, values in (("score", score), ("prediction", (score > 0.5).astype(float))):
+        right = dict(zip(("ks", "psi"), brute_force_drift(values[~current], values[current])))
+        for r in found:
+            assert r.feature_name != name or r.metric_value == pytest.approx(right[r.metric_name], abs=1e-9)
+    assert len(single) == 1 and single[0] < 0.2 * 2 * n  # each score stands in two slices
+
+
 def test_trials_do_not_depend_on_partitions(spark):
     def mean_gap(config, rows):
         return {"score": float(rows["x"].mean()) - abs(config["max_depth"] - 5), "n": len(rows)}
